@@ -106,3 +106,19 @@ def with_predictions(df: DataFrame, feature_cols: Sequence[str], amount_net: Lay
     """Add ``_amount`` and ``_prob`` (unrounded) from both networks."""
     out = df.withColumn("_pred", predict_columns(feature_cols, amount_net, rain_net))
     return out.withColumn("_amount", F.col("_pred.amount")).withColumn("_prob", F.col("_pred.prob")).drop("_pred")
+
+
+def network_column(inputs: Sequence[Column], layers: Layers, output: str) -> Column:
+    """One network's output for each row of ``inputs`` (null when any input is null)."""
+    net = [(w.copy(), b.copy()) for w, b in layers]
+
+    @F.pandas_udf(T.DoubleType())
+    def _run(*cols: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
+        bad = np.isnan(x).any(axis=1)
+        y = forward(np.where(bad[:, None], 0.0, x), net, output)
+        out = pd.array(y, dtype="Float64")
+        out[bad] = pd.NA
+        return pd.Series(out)
+
+    return _run.asNondeterministic()(*inputs)
