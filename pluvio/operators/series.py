@@ -67,7 +67,9 @@ def attach_next(
         "_next_chunk_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk"))
     ).drop("_first")
 
-    joined = with_lead.join(summary, on=[key, "_chunk"], how="left") if key else with_lead
+    summary = summary.select(F.col(key).alias("_skey"), F.col("_chunk").alias("_schunk"), "_next_chunk_first")
+    cond = F.col(key).eqNullSafe(F.col("_skey")) & (F.col("_chunk") == F.col("_schunk"))
+    joined = with_lead.join(summary, on=cond, how="left").drop("_skey", "_schunk")
     nxt_distinct = F.coalesce(F.col("_lead"), F.col("_next_chunk_first"))
     has_distinct_next = F.col("_lead").isNotNull() | F.col("_next_chunk_first").isNotNull()
 

@@ -95,3 +95,26 @@ def require_columns(header: DataFrame, file_col: str, columns: Sequence[str], al
     bad = header.select(file_col, missing.alias("missing")).where(F.size("missing") > 0).limit(1).collect()
     if bad:
         raise ValueError(f"header of {bad[0][file_col]} lacks required column {bad[0]['missing'][0]}")
+
+
+def read_csv_files(spark, path: str, columns: Sequence[str], numeric: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Read CSV files under ``path``, each bound by its own header; fail on a missing column.
+
+    Every file's first line is its header: the line whose fields include all
+    of ``columns`` names, found per file (a data line never holds only column
+    names). Missing-value tokens become null; ``numeric`` columns are doubles.
+    """
+    aliases = dict(aliases or {c: c for c in columns})
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line"))
+    fields = header_names(F.col("line"))
+    known = F.array(*[F.lit(c) for c in aliases])
+    is_header = F.forall(fields, lambda n: F.array_contains(known, n))
+    lines = lines.withColumn("_is_header", is_header)
+    header = lines.where("_is_header").select("_file", fields.alias("names")).dropDuplicates(["_file"])
+    require_columns(header, "_file", columns, aliases)
+    data = lines.where(~F.col("_is_header")).withColumn("_line_no", F.monotonically_increasing_id())
+    rows, rejected = bind_lines(data, "_file", "_line_no", header, columns, numeric, aliases)
+    bad = rejected.limit(1).collect()
+    if bad:
+        raise ValueError(f"line with a wrong field count in {bad[0]['_file']}")
+    return rows.select(*columns)
