@@ -129,6 +129,15 @@ def embeddings_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approximate_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic label-0 embeddings from approximate neighbours (for very large minorities)."""
+    rows = checkpoint(embedding_rows(spark, data_dir).where(F.col("label").isNotNull()))
+    n_min = rows.where(F.col("label") == 0).count()
+    n_maj = rows.where(F.col("label") != 0).count()
+    synth = smote(rows.where(F.col("label") == 0), "vec_id", "embedding", n_maj - n_min, approximate=True)
+    return synth.select("parent_id", "neighbour_id", "u", F.col("vec").alias("embedding"))
+
+
 # ---- the full training flow ------------------------------------------------------------
 
 
