@@ -35,6 +35,25 @@ def request_fill_columns() -> list[FillColumn]:
     ]
 
 
+def to_request_columns(df: DataFrame) -> DataFrame:
+    """Rename measurement columns given by history name or unit name to column-safe names.
+
+    Scoring accepts all three spellings (``MinTemp``, ``MinTemp (°C)``,
+    ``MinTemp_degC``); names that are absent are ignored.
+    """
+    renames = {}
+    for m in weather.MEASUREMENTS:
+        for name in (m.raw, m.unit):
+            if name in df.columns and m.column not in df.columns:
+                renames[name] = m.column
+    return df.withColumnsRenamed(renames) if renames else df
+
+
+def predictions_only(scored: DataFrame) -> DataFrame:
+    """Just the three prediction columns of scored rows."""
+    return scored.select(*weather.PREDICTION_COLUMNS)
+
+
 def raw_feature_cols() -> list[str]:
     return [f"_x{i}" for i in range(N_FEATURES)]
 
@@ -139,6 +158,7 @@ class RainModel:
         ``Month`` comes from the ISO ``Date`` text unless the rows carry one.
         The original columns are kept; filled values replace missing cells.
         """
+        df = to_request_columns(df)
         if "Month" not in df.columns:
             df = df.withColumn("Month", iso_month("Date"))
         enc = self.encode(self.fill(df))
@@ -158,6 +178,7 @@ class RainModel:
         4; the label is Yes when the unrounded probability reaches the
         threshold. Rows whose inputs cannot all be formed get three nulls.
         """
+        df = to_request_columns(df)
         cols = keep_columns or df.columns
         doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
         originals = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) if c in doubles else F.col(c) for c in cols}

@@ -250,9 +250,10 @@ def score_requests_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFra
 
     For a backfill every day is written in one job: dynamic partition
     overwrite replaces exactly the days present in the input, which is the
-    same as running each day on its own. Requests arrive roughly in time
-    order, so each input partition writes to few day folders, without a
-    shuffle that would put a busy day into one task. The returned frame is
+    same as running each day on its own. Rows are range-partitioned by
+    (arrival_day, request_id): tasks get equal shares of rows and write
+    contiguous runs of days in parallel, and a busy day spreads over several
+    tasks instead of landing in one. The returned frame is
     the scored rows as written (re-listing thousands of day folders to read
     them back is left to the table's readers).
     """
@@ -263,7 +264,9 @@ def score_requests_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFra
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        scored.write.mode("overwrite").partitionBy("arrival_day").parquet(out_path)
+        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = scored.repartitionByRange(n_parts, "arrival_day", "request_id")
+        ordered.write.mode("overwrite").partitionBy("arrival_day").parquet(out_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return scored.select(

@@ -42,3 +42,16 @@ def test_upload_lines_bind_by_header_name(spark):
     assert (r.Location, r.Date, r.MinTemp_degC, r.RainfallToday_mm, r.RainToday) == ("Corvanna", "2020-01-02", 1.5, None, "No")
     assert [(x.line_no, x.reason) for x in rejected.collect()] == [(3, "field_count")]
     assert os is not None
+
+
+def test_scoring_accepts_history_and_unit_names(spark, small_dir):
+    from pluvio import weather
+
+    model = RainModel.from_tables(spark, small_dir)
+    req = read_table(spark, small_dir, "score_requests")
+    by_raw = req.withColumnsRenamed({m.column: m.raw for m in weather.MEASUREMENTS})
+    by_unit = req.withColumnsRenamed({m.column: m.unit for m in weather.MEASUREMENTS})
+    keep = ["request_id", "pred_RainTomorrow_prob"]
+    base = as_multiset(model.score(req).select(*keep).collect())
+    assert as_multiset(model.score(by_raw).select(*keep).collect()) == base
+    assert as_multiset(model.score(by_unit).select(*keep).collect()) == base
