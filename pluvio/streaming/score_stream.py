@@ -15,6 +15,7 @@ at the RocksDB provider so that the dedup state lives on local disk.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,13 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring stream over the request table until caught up; return its output."""
     from pluvio.session import output_dir
 
-    base = output_dir(spark, "stream_score_requests")
+    # One output and checkpoint folder per source, so runs over different
+    # folders never share progress.
+    source = table_source_path(data_dir, "score_requests")
+    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    base = output_dir(spark, os.path.join("stream_score_requests", tag))
     out_path = os.path.join(base, "output")
     model = RainModel.from_tables(spark, data_dir)
-    query = start_scoring_stream(
-        spark, table_source_path(data_dir, "score_requests"), model, out_path, os.path.join(base, "checkpoint")
-    )
+    query = start_scoring_stream(spark, source, model, out_path, os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return read_stream_output(spark, out_path)
