@@ -85,22 +85,25 @@ def fill_levels_long(
     no value at all (its overall median or mode would be null).
     """
     wide = fill_levels_wide(df, key, period, numeric, categorical, approx_accuracy)
-    parts = []
-    if numeric:
-        parts.append(
-            wide.unpivot(["level", key, period], list(numeric), "column_name", "num_value")
-            .withColumn("cat_value", F.lit(None).cast("string"))
-            .withColumn("_kind", F.lit("num_value"))
+    # One generator over the single wide aggregate, so the data is aggregated once.
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"`{name}`").alias("num_value"),
+            F.lit(None).cast("string").alias("cat_value"),
+            F.lit("num_value").alias("_kind"),
         )
-    if categorical:
-        parts.append(
-            wide.unpivot(["level", key, period], list(categorical), "column_name", "cat_value")
-            .withColumn("num_value", F.lit(None).cast("double"))
-            .withColumn("_kind", F.lit("cat_value"))
+        for name in numeric
+    ] + [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(None).cast("double").alias("num_value"),
+            F.col(f"`{name}`").alias("cat_value"),
+            F.lit("cat_value").alias("_kind"),
         )
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+        for name in categorical
+    ]
+    long = wide.select("level", key, period, F.inline(F.array(*cells)))
     if check_global:
         long = require_global_values(long, ["num_value", "cat_value"])
     return long.select("column_name", "level", key, period, "num_value", "cat_value")

@@ -61,8 +61,10 @@ def attach_next(
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_order")
     with_lead = grouped.withColumn("_lead", F.lead("_vals").over(in_chunk))
 
-    # First row of each chunk, then the first row of the key's next chunk.
-    summary = grouped.groupBy(key, "_chunk").agg(F.min_by("_vals", "_order").alias("_first"))
+    # First row of each chunk, then the first row of the key's next chunk. The
+    # summary is taken from the window's output, which is already partitioned
+    # by (key, chunk), so it costs no second scan or shuffle of the rows.
+    summary = with_lead.groupBy(key, "_chunk").agg(F.min_by("_vals", "_order").alias("_first"))
     summary = summary.withColumn(
         "_next_chunk_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk"))
     ).drop("_first")

@@ -12,10 +12,13 @@ from pluvio.plans.history import prepare_training_rows
 from pluvio.sources.tables import read_table
 
 
-def history_scores(spark: SparkSession, data_dir: str, version: str = weather.DEFAULT_MODEL_VERSION) -> DataFrame:
+def history_scores(
+    spark: SparkSession, data_dir: str, version: str = weather.DEFAULT_MODEL_VERSION, prepared: DataFrame | None = None
+) -> DataFrame:
     """Prepared history rows scored by a saved model: amount, prob, y (1 for rain), rows with a score."""
     model = RainModel.from_tables(spark, data_dir, version)
-    scored = model.predict(prepare_training_rows(spark, data_dir))
+    prepared = prepared if prepared is not None else prepare_training_rows(spark, data_dir)
+    scored = model.predict(prepared)
     return scored.where(F.col("_amount").isNotNull() & F.col("_prob").isNotNull()).select(
         "Location",
         F.col("_amount").alias("amount"),
@@ -58,9 +61,10 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         for r in read_table(spark, data_dir, "model_runs").select("model_version").orderBy("model_version").collect()
     ]
     parts = []
+    prepared = prepare_training_rows(spark, data_dir)
     for v in versions:
         model = RainModel.from_tables(spark, data_dir, v)
-        s = history_scores(spark, data_dir, v)
+        s = history_scores(spark, data_dir, v, prepared)
         lab = F.when(F.col("p") >= F.lit(model.threshold), F.lit("Yes")).otherwise(F.lit("No"))
         e = F.col("amount") - F.col("actual")
         parts.append(

@@ -12,7 +12,7 @@ from pluvio.model import request_fill_columns
 from pluvio.operators.impute import apply_fill
 from pluvio.operators.levels import LEVEL_GLOBAL, LEVEL_KEY_PERIOD, LEVEL_PERIOD, fill_levels_long
 from pluvio.plans.history import prepare_all_station_rows, prepare_training_rows
-from pluvio.session import output_dir
+from pluvio.session import checkpoint, output_dir
 from pluvio.sources.tables import read_table
 
 APPROX_MEDIAN_ACCURACY = 1000
@@ -102,7 +102,7 @@ def filled_training_rows(prepared: DataFrame, state: DataFrame, with_levels: boo
 def imputation_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: present cells and the cells each fill level supplied, over prepared rows."""
     prepared = prepare_training_rows(spark, data_dir)
-    filled = filled_training_rows(prepared, fit_fill_state(prepared), with_levels=True)
+    filled = filled_training_rows(prepared, checkpoint(fit_fill_state(prepared)), with_levels=True)
     fills = request_fill_columns()
 
     def n(col, value):
@@ -134,7 +134,7 @@ def imputation_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_month_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month: rows, mean filled sunshine, mean next-day rainfall."""
     prepared = prepare_training_rows(spark, data_dir)
-    filled = filled_training_rows(prepared, fit_fill_state(prepared))
+    filled = filled_training_rows(prepared, checkpoint(fit_fill_state(prepared)))
     return (
         filled.where(F.col("Month").isNotNull())
         .groupBy("Location", "Month")
