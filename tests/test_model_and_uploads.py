@@ -33,7 +33,7 @@ def test_scoring_keeps_rows_and_nulls_unscoreable(spark, small_dir):
 def test_upload_lines_bind_by_header_name(spark):
     # Made-up upload text for the test: a reordered training-name header with a
     # byte-order mark, a missing-value token, and a line missing its last field.
-    header = "﻿Location,Date,MinTemp,MaxTemp,Rainfall,Evaporation,Sunshine,WindGustDir,WindGustSpeed,WindDir9am,WindDir3pm,WindSpeed9am,WindSpeed3pm,Humidity9am,Humidity3pm,Pressure9am,Pressure3pm,Cloud9am,Cloud3pm,Temp9am,Temp3pm,RainToday"
+    header = "\ufeffLocation,Date,MinTemp,MaxTemp,Rainfall,Evaporation,Sunshine,WindGustDir,WindGustSpeed,WindDir9am,WindDir3pm,WindSpeed9am,WindSpeed3pm,Humidity9am,Humidity3pm,Pressure9am,Pressure3pm,Cloud9am,Cloud3pm,Temp9am,Temp3pm,RainToday"
     good = "Corvanna,2020-01-02,1.5,20.0,NA,4.0,5.0,N,30.0,E,W,10.0,12.0,50.0,40.0,1010.0,1008.0,3.0,4.0,10.0,18.0,No"
     short = good.rsplit(",", 1)[0]
     lines = spark.createDataFrame([(1, 1, header), (1, 2, good), (1, 3, short)], "upload_id long, line_no int, line string")
