@@ -10,6 +10,7 @@ rows. Every intermediate that several jobs read is checkpointed.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,9 +152,11 @@ class TrainingData:
 
 def training_data(prepared: DataFrame) -> TrainingData:
     """Split, fill (state from training rows only), encode and standardise prepared rows."""
-    split = split_prepared(with_row_ids(prepared))
+    split = split_prepared(with_row_ids(prepared, materialize=False))
     train = split.where(F.col("split") != SPLIT_TEST)
     state = checkpoint(fit_fill_state(train))
+    # Checkpointed: it feeds the scaler fit and the standardised rows, and a
+    # short plan keeps the optimizer fast on the 25 wide feature expressions.
     encoded = checkpoint(encode_rows(apply_fill(split, state, request_fill_columns())))
     scaler = scaler_rows(encoded.where(F.col("split") != SPLIT_TEST))
     rows = standardise(encoded, scaler).select(
@@ -188,6 +191,18 @@ def train_rain_network(data: TrainingData, cfg: TrainConfig | None = None, keep_
     return train_network(balanced, "features", "label", cfg, keep_snapshots=keep_snapshots), n_balanced
 
 
+def train_both(data: TrainingData, keep_snapshots: bool = False) -> tuple[TrainResult, tuple[TrainResult, int]]:
+    """Train the amount and rain networks at the same time.
+
+    The two are independent, so their Spark jobs are submitted from two driver
+    threads and share the cluster instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        amount = pool.submit(train_amount_network, data, None, keep_snapshots)
+        rain = pool.submit(train_rain_network, data, None, keep_snapshots)
+        return amount.result(), rain.result()
+
+
 def _mean_fit_amount(data: TrainingData) -> float:
     return float(data.rows.where(F.col("split") == SPLIT_FIT).agg(F.avg("amount")).first()[0])
 
@@ -241,8 +256,7 @@ def _save_weights(spark: SparkSession, name: str, layers: Layers, network: str)
 def train_model(spark: SparkSession, prepared: DataFrame, version: str, locations: list[str]) -> tuple[DataFrame, RainModel]:
     """Train the whole model from prepared rows; save it; return the report row and the model."""
     data = training_data(prepared)
-    amount = train_amount_network(data)
-    rain, n_balanced = train_rain_network(data)
+    amount, (rain, n_balanced) = train_both(data)
     scored = _predict(_predict(data.rows, amount.layers, OUTPUT_RELU, "pred"), rain.layers, OUTPUT_SIGMOID, "p")
     scored = checkpoint(scored.select("split", "label", "amount", "pred", "p"))
     val = scored.where(F.col("split") == SPLIT_VALIDATION)
@@ -300,8 +314,7 @@ def train_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch training loss and validation metrics of both networks."""
     data = training_data(prepare_training_rows(spark, data_dir))
-    amount = train_amount_network(data, keep_snapshots=True)
-    rain, _ = train_rain_network(data, keep_snapshots=True)
+    amount, (rain, _) = train_both(data, keep_snapshots=True)
     val = data.rows.where(F.col("split") == SPLIT_VALIDATION).select("label", "amount", "features")
     parts = []
     for net, res, output in (("regressor", amount, OUTPUT_RELU), ("classifier", rain, OUTPUT_SIGMOID)):
