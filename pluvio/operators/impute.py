@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.encoding import nan_to_null
 from pluvio.operators.levels import LEVEL_GLOBAL, LEVEL_KEY_PERIOD, LEVEL_PERIOD
-from pluvio.session import BROADCAST_ROW_LIMIT
+from pluvio.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,6 @@ def apply_fill(
     ``<column>__level``: present, station_month, month, global or null when
     still missing. Row count and order of columns are kept.
     """
-    spark = df.sparkSession
     state = state.select("column_name", "level", key, period, "num_value", "cat_value")
 
     sm_state = state.where(F.col("level") == LEVEL_KEY_PERIOD)
@@ -74,8 +73,7 @@ def apply_fill(
     g_rows = _wide(state.where(F.col("level") == LEVEL_GLOBAL), columns, [], "_g").collect()
     g = g_rows[0] if g_rows else None
 
-    sm_rows = sm_state.select(key, period).distinct().count()
-    sm_side = F.broadcast(sm) if sm_rows <= BROADCAST_ROW_LIMIT else sm
+    sm_side = broadcast_if_small(sm, BROADCAST_ROW_LIMIT)
 
     out = df.join(sm_side, on=[key, period], how="left").join(F.broadcast(m), on=[period], how="left")
     filled: dict[str, Column] = {}

@@ -19,7 +19,7 @@ from pluvio.functions.encoding import (
     yes_no,
 )
 from pluvio.model import RainModel, raw_feature_cols
-from pluvio.session import BROADCAST_ROW_LIMIT, output_dir
+from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, broadcast_if_small, output_dir
 from pluvio.sources.tables import read_table
 
 
@@ -42,8 +42,7 @@ def validate_requests(req: DataFrame, known_stations: DataFrame) -> DataFrame:
     request_id: an aggregation, then a join back on request_id.
     """
     stations = known_stations.select("Location").distinct().withColumn("_known", F.lit(True))
-    n_stations = stations.count()
-    stations = F.broadcast(stations) if n_stations <= BROADCAST_ROW_LIMIT else stations
+    stations = broadcast_if_small(stations, BROADCAST_NARROW_ROW_LIMIT)
     copies = req.groupBy("request_id").agg(F.count(F.lit(1)).alias("_copies"))
     points = list(weather.COMPASS_POINTS)
     bad_wind = F.lit(False)

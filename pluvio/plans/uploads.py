@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio import weather
 from pluvio.model import RainModel
-from pluvio.session import output_dir
+from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, broadcast_if_small, output_dir
 from pluvio.sources.csv_lines import BOM, bind_lines, header_names, request_aliases
 from pluvio.sources.tables import read_table
 
@@ -50,9 +50,8 @@ def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("naming") == "scoring", F.col("names") != scoring)
         .when(F.col("naming") == "training", F.col("names") != training),
     )
-    n_files = head.count()
-    hdr = head.select("upload_id", F.size("names").alias("_n"))
-    data = lines.where(F.col("line_no") > 1).join(F.broadcast(hdr) if n_files <= 2_000_000 else hdr, "upload_id", "left")
+    hdr = broadcast_if_small(head.select("upload_id", F.size("names").alias("_n")), BROADCAST_NARROW_ROW_LIMIT)
+    data = lines.where(F.col("line_no") > 1).join(hdr, "upload_id", "left")
     fields = F.split(F.col("line"), ",", -1)
     bad = F.size(fields) != F.col("_n")
     missing = F.size(F.filter(fields, lambda x: x.isin(REPORT_MISSING_TOKENS)))

@@ -7,8 +7,11 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest number of rows a lookup table may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Row limits for broadcasting a lookup table to every task, by row width, so
+# that a broadcast stays within a few tens of megabytes.
+BROADCAST_ROW_LIMIT = 100_000  # wide rows: a fill-state level, about 20 values per row
+BROADCAST_NARROW_ROW_LIMIT = 1_000_000  # one short key per row: a station list
+BROADCAST_HEADER_ROW_LIMIT = 20_000  # one CSV header (about 22 names) per row
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pluvio") -> SparkSession:
@@ -55,6 +58,19 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count stops at ``max_rows + 1``, so checking a large table is cheap.
+    Above the limit the join is a shuffle join, where adaptive execution
+    splits skewed partitions.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio import weather
-from pluvio.session import BROADCAST_ROW_LIMIT
+from pluvio.session import BROADCAST_HEADER_ROW_LIMIT, broadcast_if_small
 
 BOM = "\ufeff"
 
@@ -64,9 +64,8 @@ def bind_lines(
     rejected has file_col, line_no_col, reason, for lines whose field count
     differs from the header's, or whose file has no header.
     """
-    n_files = header.count()
     hdr = header.select(file_col, canonical_names(F.col("names"), aliases).alias("_names"))
-    hdr = F.broadcast(hdr) if n_files <= BROADCAST_ROW_LIMIT else hdr
+    hdr = broadcast_if_small(hdr, BROADCAST_HEADER_ROW_LIMIT)
     joined = lines.join(hdr, on=file_col, how="left").withColumn("_fields", F.split(F.col("line"), ",", -1))
     ok = F.col("_names").isNotNull() & (F.size("_fields") == F.size("_names"))
     reason = F.when(F.col("_names").isNull(), F.lit("no_header")).otherwise(F.lit("field_count"))

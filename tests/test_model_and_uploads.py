@@ -55,3 +55,12 @@ def test_scoring_accepts_history_and_unit_names(spark, small_dir):
     base = as_multiset(model.score(req).select(*keep).collect())
     assert as_multiset(model.score(by_raw).select(*keep).collect()) == base
     assert as_multiset(model.score(by_unit).select(*keep).collect()) == base
+
+
+def test_preset_matches_saved_runs(spark, small_dir):
+    from pluvio import weather
+
+    for run in read_table(spark, small_dir, "model_runs").collect():
+        assert list(run.feature_names) == weather.FEATURE_NAMES
+        assert {c.point: c.degrees for c in run.compass} == weather.COMPASS
+        assert list(run.locations) == weather.STATIONS
