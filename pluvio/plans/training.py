@@ -52,14 +52,14 @@ def standardise(encoded: DataFrame, scaler: list) -> DataFrame:
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population standard deviation of the 25 inputs over filled, encoded prepared rows."""
     prepared = prepare_training_rows(spark, data_dir)
-    filled = apply_fill(prepared, fit_fill_state(prepared), request_fill_columns())
+    filled = apply_fill(prepared, checkpoint(fit_fill_state(prepared)), request_fill_columns())
     return fit_scaler_frame(encode_rows(filled), RAW, weather.FEATURE_NAMES)
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised 25-input rows of the prepared history, state and scaler fitted on those rows."""
     prepared = prepare_training_rows(spark, data_dir)
-    encoded = encode_rows(apply_fill(prepared, fit_fill_state(prepared), request_fill_columns()))
+    encoded = encode_rows(apply_fill(prepared, checkpoint(fit_fill_state(prepared)), request_fill_columns()))
     encoded = checkpoint(encoded)
     rows = standardise(encoded, scaler_rows(encoded))
     return rows.select(
