@@ -165,10 +165,21 @@ def score_requests(spark: SparkSession, data_dir: str, version: str = weather.DE
     return model.score(requests(spark, data_dir), keep_columns=SCORED_REQUEST_COLUMNS)
 
 
+# Timestamps keep their microseconds and zone in the CSV text.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_scored_csv(scored: DataFrame, path: str) -> DataFrame:
     """Write scored rows as CSV with a header, replacing earlier output; return them read back."""
-    scored.write.mode("overwrite").option("header", True).csv(path)
-    return scored.sparkSession.read.schema(scored.schema).option("header", True).csv(path)
+    opts = {
+        "header": True,
+        "timestampFormat": CSV_TIMESTAMP_FORMAT,
+        # Keep padded text (" NE", "Corvanna ") exactly as submitted.
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    scored.write.mode("overwrite").options(**opts).csv(path)
+    return scored.sparkSession.read.schema(scored.schema).options(**opts).csv(path)
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

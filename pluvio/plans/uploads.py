@@ -75,7 +75,9 @@ def score_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(output_dir(spark, "quarantine_upload_lines"))
     model = RainModel.from_tables(spark, data_dir)
     scored = model.score(rows, keep_columns=["upload_id", "line_no", "Date", "Location"])
-    scored.write.mode("overwrite").partitionBy("upload_id").option("header", True).csv(
+    scored.write.mode("overwrite").partitionBy("upload_id").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(
         output_dir(spark, "scored_uploads_csv")
     )
     return scored

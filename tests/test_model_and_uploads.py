@@ -64,3 +64,12 @@ def test_preset_matches_saved_runs(spark, small_dir):
         assert list(run.feature_names) == weather.FEATURE_NAMES
         assert {c.point: c.degrees for c in run.compass} == weather.COMPASS
         assert list(run.locations) == weather.STATIONS
+
+
+def test_scored_csv_round_trip_keeps_values(spark, data_root):
+    from pluvio.plans import scoring
+
+    odd = os.path.join(data_root, "odd")
+    written = scoring.batch_score_requests(spark, odd).collect()
+    direct = scoring.score_requests(spark, odd).collect()
+    assert as_multiset(written) == as_multiset(direct)
