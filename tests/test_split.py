@@ -40,3 +40,8 @@ def test_quota_cuts_through_a_hot_copy_group(spark):
     for k in (0, 1, 150, 301, n):
         got = select_by_quota(df, "cls", {1: k}, 42, "q", ["cls", "v"]).where("selected").count()
         assert got == k
+
+
+def test_held_out_count_uses_exact_arithmetic():
+    held, _ = largest_remainder_quotas({"a": 15}, 0.2)
+    assert held == {"a": 3}
