@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.contamination import contamination
+from pluvio.llm.language import fit_language_model
 from pluvio.llm.near_copies import near_copy_groups
 from pluvio.llm.packing import pack_documents
 from pluvio.llm.personal_data import KINDS, personal_data
 from pluvio.llm.quality import fit_quality_model
+from pluvio.llm.web_archive import read_archives, write_archives
+from pluvio.session import work_dir
 from pluvio.sources.tables import read_table
 
 
@@ -54,3 +58,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of at most 1024 tokens that hold every document whole, in order, piece by piece."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that learns from four fifths of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, read these back, and report each page's record."""
+    folder = f"{work_dir(spark)}/archives-{uuid.uuid4().hex}"
+    chunks = read_archives(write_archives(read_table(spark, data_dir, "pages"), folder), folder, with_data=False)
+    stored = F.col("record_type") == "response"
+    return chunks.where("last").select(
+        "page_id",
+        F.when(stored, F.col("bytes_so_far")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.col("digest_so_far")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
