@@ -15,6 +15,8 @@ from pluvio.llm.near_copies import near_copy_groups
 from pluvio.llm.packing import pack_documents
 from pluvio.llm.personal_data import KINDS, personal_data
 from pluvio.llm.quality import fit_quality_model
+from pluvio.llm.repeated_bytes import remove_repeated_bytes
+from pluvio.llm.repeated_words import remove_repeated_words
 from pluvio.llm.web_archive import read_archives, write_archives
 from pluvio.session import work_dir
 from pluvio.sources.tables import read_table
@@ -99,3 +101,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         F.col("near_next_text").alias("near_next"),
     )
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 35 or more words that stand more than once in the corpus."""
+    return remove_repeated_words(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def repeated_byte_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 100 or more bytes that stand earlier in the corpus."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
