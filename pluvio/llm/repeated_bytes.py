@@ -9,19 +9,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pluvio.llm.repeats import Unit, covered, repeated_ranges, unpack, window_rows
+from pluvio.llm.repeats import Unit, covered, in_parts, repeated_ranges, unpack, window_rows
 
 GRAM_BYTES = 32
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Positions sorted by the ``depth`` or more symbols that start there, by doubling ranks."""
-    n, known = len(symbols), 1
-    rank = symbols.astype(np.int64)
+    n, known = len(symbols), 7
+    padded = np.concatenate([symbols, np.zeros(known, np.int64)])
+    start = np.zeros(n, np.int64)  # seven symbols of up to 256 fit one number
+    for i in range(known):
+        start = start * 257 + padded[i : i + n]
+    _, rank = np.unique(start, return_inverse=True)
     while known < depth:
         behind = np.zeros(n, np.int64)
         behind[: max(n - known, 0)] = rank[known:] + 1
-        _, rank = np.unique(rank * (n + 258) + behind, return_inverse=True)
+        _, rank = np.unique(rank * (n + 1) + behind, return_inverse=True)
         known *= 2
     return np.argsort(rank, kind="stable")
 
@@ -81,7 +85,7 @@ def _resolver(window: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for doc, packed, size, ranges in zip(*batch.columns, strict=True):
             text, spans, kept = unpack(packed, size.as_py()), 0, None

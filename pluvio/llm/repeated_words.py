@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pluvio.llm.repeats import Unit, covered, repeated_ranges, unpack, window_rows
+from pluvio.llm.repeats import Unit, covered, in_parts, repeated_ranges, unpack, window_rows
 
 GRAM_WORDS = 10
 
@@ -103,7 +103,7 @@ def _resolver(window: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for doc, packed, size, ranges in zip(*batch.columns, strict=True):
             words = unpack(packed, size.as_py()).split()  # bytes split at exactly 0x20 and 0x09 to 0x0D

@@ -11,6 +11,7 @@ element, in shards of bounded size that a ``resolve`` function handles.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.text_arrays import BYTE_CODES, Rolling, Words, text_slices
-from pluvio.session import checkpoint
+from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, work_dir
 
 POSITION_BITS = 24
 SHARD_PIECES = 4_000  # pieces compared together
@@ -82,13 +83,20 @@ def _pieces(unit: Unit, with_place: bool):
 def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as compressed bytes, which halves what a shuffle writes."""
     codec = pa.Codec("zstd", 1)
-    for batch in batches:
+    for batch in in_parts(batches):
         texts = [t.as_buffer() if t.is_valid else None for t in batch.column(1).cast(pa.large_binary())]
         sizes = [len(t) if t else 0 for t in texts]
         packed = [codec.compress(t, asbytes=True) if t else b"" for t in texts]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(sizes, pa.int64())], names=["doc_id", "packed", "size"])
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Batches cut into parts of a few documents, so that only these are held unpacked."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def unpack(packed: pa.Scalar, size: int) -> bytes:
     """The text's UTF-8 bytes."""
     return pa.Codec("zstd").decompress(packed.as_buffer(), size, asbytes=True) if size else b""
@@ -98,7 +106,7 @@ def _contents(unit: Unit):
     """The elements of the open pieces of each document; those of crowded anchors window by window, as hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for doc, packed, size, found in zip(*batch.columns, strict=True):
                 data = np.frombuffer(unpack(packed, size.as_py()), np.uint8)
                 codes, _ = unit.codes(data, np.array([0, len(data)]))
@@ -119,6 +127,30 @@ def _contents(unit: Unit):
     return run
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows written to the shared folder as a table and read again: much smaller than a checkpoint's files."""
+    path = f"{work_dir(rows.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_texts(texts: DataFrame, rows: DataFrame, keep_all: bool) -> DataFrame:
+    """Join packed texts to ``rows`` (doc_id and one column), one row per document.
+
+    If few documents have rows, their ids go to every task, and only their
+    texts are shuffled; with ``keep_all`` the other texts stay where they are.
+    """
+    ids = rows.select("doc_id")
+    schema = "doc_id long, packed binary, size long"
+    if ids.limit(BROADCAST_NARROW_ROW_LIMIT + 1).count() > BROADCAST_NARROW_ROW_LIMIT:
+        return texts.mapInArrow(_squeeze, schema).join(rows, "doc_id", "left" if keep_all else "inner")
+    joined = texts.join(F.broadcast(ids), "doc_id", "left_semi").mapInArrow(_squeeze, schema).join(rows, "doc_id")
+    if not keep_all:
+        return joined
+    others = texts.join(F.broadcast(ids), "doc_id", "left_anti").mapInArrow(_squeeze, schema)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def repeated_ranges(docs: DataFrame, unit: Unit, keep_first: bool, resolve: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """(doc_id, packed, size, ranges): each document with the element ranges that repeated windows cover.
 
@@ -130,21 +162,20 @@ def repeated_ranges(docs: DataFrame, unit: Unit, keep_first: bool, resolve: Call
     """
     texts = docs.select("doc_id", "text")
     anchors = texts.mapInArrow(_pieces(unit, False), "anchor long").groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = checkpoint(texts.mapInArrow(_pieces(unit, True), "anchor long, key long, doc_id long, start int, n int").join(anchors, "anchor", "left_semi"))
+    shared = _stored(texts.mapInArrow(_pieces(unit, True), "anchor long, key long, doc_id long, start int, n int").join(anchors, "anchor", "left_semi"))
     groups = shared.groupBy("anchor", "key", "n").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
     variants = groups.groupBy("anchor").agg(F.count("*").alias("variants"))
-    judged = checkpoint(
+    judged = _stored(
         shared.join(groups, ["anchor", "key", "n"]).join(variants, "anchor")
         .withColumn("leads", (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") == F.col("start")))
         .select("anchor", "doc_id", "start", "n", "copies", "variants", "leads")
     )
     settled = judged.where(~F.col("leads") if keep_first else F.col("copies") > 1).select("doc_id", "start", "n")
 
-    packed = texts.mapInArrow(_squeeze, "doc_id long, packed binary, size long")
     crowded = (F.col("variants") > ANCHOR_PIECES).alias("crowded")
     open_pieces = judged.where("leads and variants > 1").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "copies", crowded)).alias("found"))
-    contents = checkpoint(
-        packed.join(open_pieces, "doc_id").select("doc_id", "packed", "size", "found")
+    contents = _stored(
+        _with_texts(texts, open_pieces, False).select("doc_id", "packed", "size", "found")
         .mapInArrow(_contents(unit), "anchor long, doc_id long, start int, n int, copies long, content binary")
     )
     compared = contents.where("content is not null")
@@ -158,8 +189,9 @@ def repeated_ranges(docs: DataFrame, unit: Unit, keep_first: bool, resolve: Call
     if keep_first:
         again = again.where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.start") != F.col("start")))
     found = settled.unionByName(resolved).unionByName(again.select("doc_id", "start", "n"))
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("n") + unit.window - 1).alias("end"))).alias("ranges"))
-    return packed.join(ranges, "doc_id", "left").select("doc_id", "packed", "size", "ranges")
+    span = F.struct("start", (F.col("start") + F.col("n") + unit.window - 1).alias("end"))
+    ranges = _stored(found.groupBy("doc_id").agg(F.collect_list(span).alias("ranges")))
+    return _with_texts(texts, ranges, True).select("doc_id", "packed", "size", "ranges")
 
 
 def covered(ranges: pa.Scalar, length: int) -> np.ndarray:
