@@ -52,7 +52,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[name] = counts.get(name, 0) + part[:BUCKETS]
     for name, part in counts.items():
         used = np.flatnonzero(part)
-        yield pa.RecordBatch.from_arrays([pa.array([name] * len(used)), pa.array(used), pa.array(part[used])], names=["lang", "bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(part[used])], names=["lang", "bucket", "n"])
 
 
 @dataclass

@@ -24,6 +24,9 @@ BUCKETS = 1 << 18
 SAMPLE_DOCS = 8_000  # documents that train the scorer: a fixed number, whatever the size of the corpus
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#$%&*|!<>{}~^", np.uint8))
 _EM_ROUNDS = 50
+# Labellers, with the share of documents to reject that each is first taken to recognise:
+# reviewers know all reasons, the two rules one each.
+LABELLERS = {"reviewers": 0.95, "symbols": 0.3, "repeats": 0.3}
 
 
 def _shares(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,11 +59,12 @@ def estimate_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = _EM_
     ``votes`` holds 1, 0 or -1 (patterns by labellers). The classes' share and,
     for each labeller and class, the chance of a right vote are re-estimated
     from the posteriors; abstentions carry no weight. Labellers start as seldom
-    wrong about documents to keep (one in 50), but each knows only some reasons
-    to reject, and so starts as right about half of the documents to reject.
+    wrong about documents to keep (one in 50), and as right about documents to
+    reject as LABELLERS says. These first values keep the weight of one document
+    in twenty, which decides where the votes alone fit several explanations.
     """
-    right = np.tile([[0.98], [0.5]], votes.shape[1])  # for documents to keep, and to reject
-    share = 0.2
+    right = np.array([[0.98] * len(LABELLERS), [*LABELLERS.values()]])  # for documents to keep, and to reject
+    start, held, share = right.copy(), 0.05 * counts.sum() + 10, 0.2
     for _ in range(rounds):
         logs = np.stack([np.full(len(votes), np.log(1 - share)), np.full(len(votes), np.log(share))])
         for c in (0, 1):
@@ -70,7 +74,7 @@ def estimate_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = _EM_
         for c, weight in ((0, (1 - posterior) * counts), (1, posterior * counts)):
             cast = (weight[:, None] * (votes >= 0)).sum(axis=0)
             agreed = (weight[:, None] * (votes == c)).sum(axis=0)
-            right[c] = np.clip((agreed + 10 * right[c]) / (cast + 10), 0.01, 0.999)
+            right[c] = np.clip((agreed + held * start[c]) / (cast + held), 0.01, 0.999)
     return posterior, right
 
 
@@ -166,7 +170,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAM
         F.max(F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when(F.coalesce("toxic", "quality").isNotNull(), 0)).alias("reviewers")
     )
     votes = docs.select("doc_id", "text").mapInArrow(_votes, "doc_id long, symbols int, repeats int")
-    names = ["reviewers", "symbols", "repeats"]
+    names = list(LABELLERS)
     voted = votes.join(reviewed, "doc_id", "left").withColumn("reviewers", F.coalesce("reviewers", F.lit(-1)))
     patterns = voted.groupBy(*names).agg(F.count("*").alias("n")).collect()  # at most 27 rows
     table = np.array([[r[c] for c in names] for r in patterns] or np.zeros((0, 3)), int)
