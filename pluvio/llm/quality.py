@@ -28,6 +28,8 @@ _EM_ROUNDS = 50
 # reviewers know all reasons, the two rules one each.
 LABELLERS = {"reviewers": 0.95, "symbols": 0.3, "repeats": 0.3}
 
+SURE_OF_KEEPS = 0.98  # no labeller rejects more than one in 50 of the documents to keep
+
 
 def _shares(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the share of words with a markup symbol and of words equal to the one before."""
@@ -58,12 +60,13 @@ def estimate_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = _EM_
 
     ``votes`` holds 1, 0 or -1 (patterns by labellers). The classes' share and,
     for each labeller and class, the chance of a right vote are re-estimated
-    from the posteriors; abstentions carry no weight. Labellers start as seldom
-    wrong about documents to keep (one in 50), and as right about documents to
-    reject as LABELLERS says. These first values keep the weight of one document
-    in twenty, which decides where the votes alone fit several explanations.
+    from the posteriors; abstentions carry no weight. Labellers are never taken
+    to be worse than SURE_OF_KEEPS on documents to keep, since votes alone
+    cannot tell a reviewer's mistake from a reason that no rule knows. On
+    documents to reject they start as LABELLERS says, which keeps the weight of
+    one document in twenty.
     """
-    right = np.array([[0.98] * len(LABELLERS), [*LABELLERS.values()]])  # for documents to keep, and to reject
+    right = np.array([[SURE_OF_KEEPS] * len(LABELLERS), [*LABELLERS.values()]])  # for documents to keep, and to reject
     start, held, share = right.copy(), 0.05 * counts.sum() + 10, 0.2
     for _ in range(rounds):
         logs = np.stack([np.full(len(votes), np.log(1 - share)), np.full(len(votes), np.log(share))])
@@ -74,7 +77,7 @@ def estimate_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = _EM_
         for c, weight in ((0, (1 - posterior) * counts), (1, posterior * counts)):
             cast = (weight[:, None] * (votes >= 0)).sum(axis=0)
             agreed = (weight[:, None] * (votes == c)).sum(axis=0)
-            right[c] = np.clip((agreed + held * start[c]) / (cast + held), 0.01, 0.999)
+            right[c] = np.clip((agreed + held * start[c]) / (cast + held), (SURE_OF_KEEPS, 0.01)[c], 0.999)
     return posterior, right
 
 
