@@ -160,12 +160,7 @@ def publish_state_version(spark: SparkSession, table_path: str, seed_state: Data
     if not _exists(spark, table_path):
         seed_state.select(*STATE_COLUMNS).write.mode("overwrite").partitionBy("model_version").parquet(table_path)
     rows = state.withColumn("model_version", F.lit(version)).select(*STATE_COLUMNS)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("model_version").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(table_path)
     return spark.read.parquet(table_path).select(*STATE_COLUMNS)
 
 

@@ -244,15 +244,10 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_arrival_day(spark: SparkSession, data_dir: str, day, out_path: str, model: RainModel | None = None) -> None:
     """Score the requests received on ``day`` (UTC) and replace that day's output partition."""
     model = model or RainModel.from_tables(spark, data_dir)
-    req = requests(spark, data_dir).withColumn("arrival_day", F.to_date("received_at"))
+    req = requests(spark, data_dir).withColumn("arrival_day", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
     day_rows = req.where(F.col("arrival_day") == F.lit(day).cast("date"))
     scored = model.score(day_rows, keep_columns=["request_id", "received_at", "arrival_day", "Date", "Location"])
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        scored.write.mode("overwrite").partitionBy("arrival_day").parquet(out_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(out_path)
 
 
 def score_requests_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,16 +264,11 @@ def score_requests_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFra
     """
     out_path = output_dir(spark, "scored_by_arrival_day")
     model = RainModel.from_tables(spark, data_dir)
-    req = requests(spark, data_dir).withColumn("arrival_day", F.to_date("received_at"))
+    req = requests(spark, data_dir).withColumn("arrival_day", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
     scored = model.score(req, keep_columns=["request_id", "received_at", "arrival_day", "Date", "Location"])
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = scored.repartitionByRange(n_parts, "arrival_day", "request_id")
-        ordered.write.mode("overwrite").partitionBy("arrival_day").parquet(out_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = scored.repartitionByRange(n_parts, "arrival_day", "request_id")
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(out_path)
     return scored.select(
         "request_id", "received_at", F.col("arrival_day").cast("date"), "Date", "Location",
         *weather.PREDICTION_COLUMNS,

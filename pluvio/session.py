@@ -53,8 +53,13 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A named output folder under the shared working folder."""
-    base = spark.conf.get("spark.pluvio.output.dir", None) or os.path.join(work_dir(spark), "outputs")
+    """A named output folder that later sessions find again.
+
+    It lies under ``spark.pluvio.output.dir``, or else under the configured
+    checkpoint folder itself, not the part of it that belongs to one session.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    base = spark.conf.get("spark.pluvio.output.dir", None) or os.path.join(shared, "outputs")
     return os.path.join(base, name)
 
 
