@@ -3,11 +3,13 @@
 A plain ``lead`` over ``Window.partitionBy(key)`` puts a whole series in one
 task; a station or user holding a third of the table would then be one task.
 Here each series is cut into chunks by a coarse, order-preserving column
-(a month of dates, an hour of timestamps). ``lead`` runs inside each
-(key, chunk), and the last row of a chunk takes the first row of the key's
-next non-empty chunk, found from a one-row-per-chunk summary. Exact copies
-of a row are collapsed first and expanded afterwards, so a group of repeated
-rows costs one row in the window, however many copies it has.
+(a month of dates, a minute of timestamps). ``lead`` runs inside each
+(key, chunk). Only the first and last rows of the chunks then meet in a
+second window per key, where the last row of a chunk finds the first row of
+the next one; all other rows stay in windows of their own chunk. The table is
+read once. Exact copies of a row are collapsed first and expanded afterwards,
+so a group of repeated rows costs one row in the window, however many copies
+it has.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+COPY_STRETCH = 4096
+
 
 def nulls_last_key(cols: Sequence[Column]) -> Column:
     """A struct that sorts ascending by ``cols`` with nulls last, field by field."""
@@ -36,7 +40,7 @@ def attach_next(
 ) -> DataFrame:
     """Add, for every row, ``values`` evaluated on the next row of its series.
 
-    key: the series key column; rows with a null key form one series of their own.
+    key: the series key column; rows with a null key belong to no series and have no next row.
     order: sort expressions within a series, ascending, nulls last; rows equal in all
       of them are interchangeable and must be equal in ``values``, so ``order`` should
       cover every column that matters (exact copies then sort together).
@@ -49,38 +53,31 @@ def attach_next(
     """
     cols = df.columns
     chunk = F.lit(0) if chunk is None else chunk
-    base = df.select(
-        *[F.col(c) for c in cols],
+    # Exact copies are collapsed, so a repeated row enters the windows once.
+    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).select(
+        *cols,
+        "_copies",
         nulls_last_key([chunk]).alias("_chunk"),
         nulls_last_key(list(order)).alias("_order"),
         F.struct(*[v.alias(n) for n, v in values.items()]).alias("_vals"),
     )
-    # Collapse exact copies, so a repeated row enters the window once.
-    grouped = base.groupBy(*cols, "_chunk", "_order", "_vals").agg(F.count(F.lit(1)).alias("_copies"))
-
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_order")
-    with_lead = grouped.withColumn("_lead", F.lead("_vals").over(in_chunk))
-
-    # First row of each chunk, then the first row of the key's next chunk. The
-    # summary is taken from the window's output, which is already partitioned
-    # by (key, chunk), so it costs no second scan or shuffle of the rows.
-    summary = with_lead.groupBy(key, "_chunk").agg(F.min_by("_vals", "_order").alias("_first"))
-    summary = summary.withColumn(
-        "_next_chunk_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk"))
-    ).drop("_first")
+    # Rows without a key have no next row; they are spread out instead of sharing a window.
+    rows = rows.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64("_order")))
 
-    summary = summary.select(F.col(key).alias("_skey"), F.col("_chunk").alias("_schunk"), "_next_chunk_first")
-    cond = F.col(key).eqNullSafe(F.col("_skey")) & (F.col("_chunk") == F.col("_schunk"))
-    joined = with_lead.join(summary, on=cond, how="left").drop("_skey", "_schunk")
-    nxt_distinct = F.coalesce(F.col("_lead"), F.col("_next_chunk_first"))
-    has_distinct_next = F.col("_lead").isNotNull() | F.col("_next_chunk_first").isNotNull()
+    in_chunk = Window.partitionBy(key, "_spread", "_chunk").orderBy("_order")
+    rows = rows.withColumns({"_next": F.lead("_vals").over(in_chunk), "_place": F.row_number().over(in_chunk)})
+    is_edge = (F.col("_place") == 1) | F.col("_next").isNull()
+    across = Window.partitionBy(key, "_spread", "_inner").orderBy("_chunk", "_order")
+    rows = rows.withColumn("_inner", F.when(~is_edge, F.col("_chunk")))
+    rows = rows.withColumn("_next", F.coalesce("_next", F.lead("_vals").over(across)))
 
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    last_copy = F.col("_copy") == F.col("_copies")
-    nxt = F.when(last_copy, nxt_distinct).otherwise(F.col("_vals"))
-    out = expanded.select(
-        *[F.col(c) for c in cols],
-        *[nxt[n].alias(n) for n in values],
-        F.when(last_copy, has_distinct_next).otherwise(F.lit(True)).alias("has_next"),
+    # Copies are counted out in stretches, so no array grows with their number.
+    stretch = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_STRETCH)))
+    rows = rows.withColumn("_stretch", stretch)
+    first = F.col("_stretch") * COPY_STRETCH + 1
+    rows = rows.withColumn("_copy", F.explode(F.sequence(first, F.least(first + (COPY_STRETCH - 1), F.col("_copies")))))
+    nxt = F.when(F.col("_copy") < F.col("_copies"), F.col("_vals")).otherwise(F.col("_next"))
+    nxt = F.when(F.col(key).isNotNull(), nxt)
+    return rows.withColumn("_next", nxt).select(
+        *cols, *[F.col("_next")[n].alias(n) for n in values], F.col("_next").isNotNull().alias("has_next")
     )
-    return out

@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.encoding import nan_to_null
 from pluvio.operators.levels import fill_levels_long
-from pluvio.operators.series import attach_next
+from pluvio.operators.series import attach_next, nulls_last_key
 from pluvio.sources.tables import read_table
 
 
 def events_next_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the value of the same user's next event (series split by hour)."""
+    """Every event with the value of the same user's next event.
+
+    Series are split by minute, and events without a time by ranges of event_id.
+    """
     ev = read_table(spark, data_dir, "events")
     order = [F.col("ts"), F.col("event_id"), F.col("event_type"), nan_to_null("value"), F.col("props")]
-    out = attach_next(ev, "user_id", order, {"next_value": nan_to_null("value")}, chunk=F.date_trunc("hour", "ts"))
+    undated = F.when(F.col("ts").isNull(), F.floor(F.col("event_id") / 65_536))
+    chunk = nulls_last_key([F.date_trunc("minute", "ts"), undated])
+    out = attach_next(ev, "user_id", order, {"next_value": nan_to_null("value")}, chunk=chunk)
     return out.select(
         "event_id",
         "user_id",
         "ts",
         nan_to_null("value").alias("value"),
-        F.when(F.col("user_id").isNotNull(), F.col("next_value")).alias("next_value"),
+        "next_value",
     )
 
 

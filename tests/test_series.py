@@ -30,7 +30,7 @@ def test_next_row_hand_case(spark):
 
 
 def brute_next(rows):
-    """Sort each key's rows (nulls last, NaN as null) and take the next row's value."""
+    """Sort each key's rows (nulls last, NaN as null) and take the next row's value; none without a key."""
     by_key = {}
     for r in rows:
         by_key.setdefault(r[0], []).append(r)
@@ -46,7 +46,7 @@ def brute_next(rows):
             nxt = rs[i + 1][2] if i + 1 < len(rs) else None
             if nxt is not None and nxt != nxt:
                 nxt = None
-            out.append((key, r[1], nxt))
+            out.append((key, r[1], None if key is None else nxt))
     return out
 
 
@@ -71,3 +71,17 @@ def test_history_order_covers_other_columns(spark):
     df = spark.createDataFrame([("A", "2020-01-01", 1.0, "x")], "Location string, Date string, Rainfall double, W string")
     order = history_order(with_parsed_date(df))
     assert len(order) == 3
+
+
+def test_the_table_is_read_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.createDataFrame([("A", 1, 2.0)], "k string, t int, v double").write.parquet(path)
+    out = attach_next(spark.read.parquet(path), "k", [F.col("t"), F.col("v")], {"nv": F.col("v")}, chunk=F.col("t"))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
+def test_copies_beyond_one_stretch(spark):
+    df = spark.range(10_000).select(F.lit("A").alias("k"), F.lit(1).alias("t")).unionByName(spark.createDataFrame([("A", 2)], "k string, t int"))
+    out = attach_next(df, "k", [F.col("t")], {"nt": F.col("t")}).groupBy("t", "nt").count().collect()
+    assert {(r.t, r.nt): r["count"] for r in out} == {(1, 1): 9_999, (1, 2): 1, (2, None): 1}

@@ -1,9 +1,35 @@
+import math
+from fractions import Fraction
+
 from pyspark.sql import functions as F
 
-from pluvio.operators.split import largest_remainder_quotas, select_by_quota, stratified_split
+from pluvio.operators.split import held_out_quotas, select_by_quota, stratified_split
 from pluvio.session import checkpoint
 
 
+def largest_remainder_quotas(counts: dict, fraction: float) -> tuple[dict, dict]:
+    """Held-out and kept counts per class for holding out ceil(fraction * n) rows.
+
+    Each class keeps floor(c * (n - h) / n); the leftover kept rows go one each
+    to the classes with the largest fractional parts, ties to the class that
+    sorts first (null last). Returns (held_out, kept).
+    """
+    n = sum(counts.values())
+    # Exact arithmetic: in floats 0.2 * 15 is 3.0000000000000004, whose ceiling is 4.
+    h = math.ceil(Fraction(str(fraction)) * n)
+    keep_total = n - h
+    if n == 0:
+        return {k: 0 for k in counts}, {k: 0 for k in counts}
+    kept = {k: (c * keep_total) // n for k, c in counts.items()}
+    remainder = {k: (c * keep_total) % n for k, c in counts.items()}
+    leftover = keep_total - sum(kept.values())
+    order = sorted(counts, key=lambda k: (-remainder[k], k is None, "" if k is None else k))
+    for k in order[:leftover]:
+        kept[k] += 1
+    held = {k: counts[k] - kept[k] for k in counts}
+    return held, kept
+
+
 def test_largest_remainder_quotas():
     held, kept = largest_remainder_quotas({"No": 7613, "Yes": 2464}, 0.2)
     assert held == {"No": 1523, "Yes": 493} and sum(kept.values()) == 10077 - 2016
@@ -38,10 +64,17 @@ def test_quota_cuts_through_a_hot_copy_group(spark):
     df = rows_with_copies(spark, 6).where(F.col("cls") == 1)
     n = df.count()
     for k in (0, 1, 150, 301, n):
-        got = select_by_quota(df, "cls", {1: k}, 42, "q", ["cls", "v"]).where("selected").count()
+        got = select_by_quota(df, "cls", spark.createDataFrame([(1, k)], "cls int, quota long"), 42, "q", ["cls", "v"]).where("selected").count()
         assert got == k
 
 
 def test_held_out_count_uses_exact_arithmetic():
     held, _ = largest_remainder_quotas({"a": 15}, 0.2)
     assert held == {"a": 3}
+
+
+def test_quota_table_equals_the_rule_in_plain_numbers(spark):
+    for counts in ({"a": 15}, {"No": 76, "Yes": 24, None: 3}, {"a": 1, "b": 1, None: 1}, {f"c{i}": 1 + i % 7 for i in range(60)}, {}):
+        rows = [(c,) for c, n in counts.items() for _ in range(n)]
+        quotas = held_out_quotas(spark.createDataFrame(rows, "cls string"), "cls", 0.2).collect()
+        assert {r.cls: r.quota for r in quotas} == largest_remainder_quotas(counts, 0.2)[0]
