@@ -44,6 +44,16 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(history_scores(spark, data_dir), "y", "p")
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often it rained at each tenth of predicted probability (networks trained on balanced classes run high)."""
+    tenth = sum((F.col("p") >= i / 10).cast("int") for i in range(1, 10))
+    seen = history_scores(spark, data_dir).groupBy(tenth.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_probability"), F.avg(F.col("y").cast("double")).alias("rain_share")
+    )
+    bins = spark.range(10).select(F.col("id").cast("int").alias("bin"))
+    return bins.join(seen, "bin", "left").select("bin", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean_probability", "rain_share")
+
+
 def f1_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 of the saved rain network at 100 evenly spaced thresholds."""
     return metrics.f1_sweep(history_scores(spark, data_dir), "y", "p")

@@ -18,25 +18,36 @@ from pluvio.sources.tables import read_table
 APPROX_MEDIAN_ACCURACY = 1000
 
 
-def fit_fill_state(prepared: DataFrame, approx_accuracy: int | None = None, numeric_only: bool = False) -> DataFrame:
+def fit_fill_state(prepared: DataFrame, approx_accuracy: int | None = None, numeric_only: bool = False, categorical_only: bool = False) -> DataFrame:
     """The fill state of prepared rows in the saved layout (without model_version).
 
     Medians of the 16 measurements and modes of the wind columns and RainToday,
     at station-month, month and overall level, from one grouping-sets pass.
     """
-    numeric = {m.unit: m.column for m in weather.MEASUREMENTS}
+    numeric = {} if categorical_only else {m.unit: m.column for m in weather.MEASUREMENTS}
     categorical = {} if numeric_only else {c: c for c in weather.CATEGORICAL_COLUMNS}
-    return fill_levels_long(prepared, "Location", "Month", numeric, categorical, approx_accuracy)
+    return fill_levels_long(prepared, "Location", "Month", numeric, categorical, approx_accuracy, check_global=approx_accuracy is None)
 
 
 def fit_imputer_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-level fill state fitted on the prepared rows of the accepted stations."""
-    return fit_fill_state(prepare_training_rows(spark, data_dir))
+    """Three-level fill state fitted on the prepared rows of the accepted stations, stored for scoring."""
+    return store_fill_state(spark, fit_fill_state(prepare_training_rows(spark, data_dir)), "accepted_stations")
 
 
 def fit_imputer_state_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-level fill state fitted on the prepared rows of every station."""
-    return fit_fill_state(prepare_all_station_rows(spark, data_dir))
+    """Three-level fill state fitted on the prepared rows of every station, stored for scoring."""
+    return store_fill_state(spark, fit_fill_state(prepare_all_station_rows(spark, data_dir)), "all_stations")
+
+
+def store_fill_state(spark: SparkSession, state: DataFrame, name: str) -> DataFrame:
+    """Write ``state`` where ``stored_fill_state`` finds it, and return it as stored."""
+    state.write.mode("overwrite").parquet(output_dir(spark, os.path.join("fitted_state", name)))
+    return stored_fill_state(spark, name)
+
+
+def stored_fill_state(spark: SparkSession, name: str) -> DataFrame:
+    """The fill state that a fit job stored under ``name``, ready for ``apply_fill``."""
+    return spark.read.parquet(output_dir(spark, os.path.join("fitted_state", name)))
 
 
 def _numeric_level(state: DataFrame, level: str, cols: list[str]) -> DataFrame:
@@ -73,17 +84,17 @@ def global_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_month_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent wind direction and rain-today value per station and month."""
-    return _categorical_level(fit_imputer_state(spark, data_dir), LEVEL_KEY_PERIOD, ["column_name", "Location", "Month"])
+    return _categorical_level(fit_fill_state(prepare_training_rows(spark, data_dir), categorical_only=True), LEVEL_KEY_PERIOD, ["column_name", "Location", "Month"])
 
 
 def month_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent wind direction and rain-today value per month."""
-    return _categorical_level(fit_imputer_state(spark, data_dir), LEVEL_PERIOD, ["column_name", "Month"])
+    return _categorical_level(fit_fill_state(prepare_training_rows(spark, data_dir), categorical_only=True), LEVEL_PERIOD, ["column_name", "Month"])
 
 
 def global_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent wind direction and rain-today value over all prepared rows."""
-    return _categorical_level(fit_imputer_state(spark, data_dir), LEVEL_GLOBAL, ["column_name"])
+    return _categorical_level(fit_fill_state(prepare_training_rows(spark, data_dir), categorical_only=True), LEVEL_GLOBAL, ["column_name"])
 
 
 def approximate_median_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,5 +186,5 @@ def publish_fill_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the freshly fitted fill state as model version ``refit-all``."""
     table = output_dir(spark, os.path.join("state", "imputer_state"))
     return publish_state_version(
-        spark, table, read_table(spark, data_dir, "imputer_state"), fit_imputer_state(spark, data_dir), "refit-all"
+        spark, table, read_table(spark, data_dir, "imputer_state"), fit_fill_state(prepare_training_rows(spark, data_dir)), "refit-all"
     )

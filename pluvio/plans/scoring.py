@@ -187,6 +187,11 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scored_csv(score_requests(spark, data_dir), output_dir(spark, "scored_requests_csv"))
 
 
+def predictions_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the three predictions of every request, one row each."""
+    return score_requests(spark, data_dir).select(weather.PRED_AMOUNT, weather.PRED_PROB, weather.PRED_LABEL)
+
+
 def prediction_summary_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month of the scored requests: volume, scored rows, mean amount, rain share."""
     scored = with_month(score_requests(spark, data_dir))

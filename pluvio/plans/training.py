@@ -78,8 +78,7 @@ def no_null_feature() -> F.Column:
 def smote_balance(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Rows (row_id, label, features) plus synthetic minority rows up to equal class counts."""
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return rows.withColumn("synthetic", F.lit(False))
+    counts = {0: 0, 1: 0} | counts
     minority = min(counts, key=lambda k: (counts[k], k))
     majority = max(counts, key=lambda k: (counts[k], -k))
     deficit = counts[majority] - counts[minority]
@@ -139,12 +138,24 @@ def approximate_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     return synth.select("parent_id", "neighbour_id", "u", F.col("vec").alias("embedding"))
 
 
+def approximate_smote_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many partners chosen by ``approximate_smote`` are among the 10 exact nearest rows."""
+    synth = approximate_smote(spark, data_dir).select("parent_id", "neighbour_id")
+    minority = embedding_rows(spark, data_dir).where(F.col("label") == 0)
+    near = exact_neighbours(minority, "vec_id", "embedding", 10).select(F.col("id").alias("parent_id"), "neighbour_id", F.lit(1).alias("hit"))
+    n, hits = F.count(F.lit(1)), F.count("hit")
+    return synth.join(near, ["parent_id", "neighbour_id"], "left").agg(
+        n.alias("n_synthetic"), hits.alias("n_hits"), F.when(n > 0, hits / n).alias("recall")
+    )
+
+
 # ---- the full training flow ------------------------------------------------------------
 
 
 @dataclass
 class TrainingData:
     rows: DataFrame
+    splits: DataFrame
     state: DataFrame
     scaler: list
     n_prepared: int
@@ -168,7 +179,7 @@ def training_data(prepared: DataFrame) -> TrainingData:
         F.col(weather.TARGET_AMOUNT).alias("amount"),
     )
     rows = checkpoint(rows.where(no_null_feature()))
-    return TrainingData(rows, state, scaler, split.count())
+    return TrainingData(rows, split.select("row_id", "Location", "Date", "split"), state, scaler, split.count())
 
 
 def _predict(df: DataFrame, layers: Layers, output: str, name: str) -> DataFrame:
@@ -275,7 +286,7 @@ def train_model(spark: SparkSession, prepared: DataFrame, version: str, location
         rain_net=rain.layers,
     )
     model.save(spark, output_dir(spark, os.path.join("models", version)))
-    data.rows.select("row_id", "Location", "split").write.mode("overwrite").parquet(
+    data.splits.write.mode("overwrite").parquet(
         output_dir(spark, os.path.join("splits", version))
     )
     test = scored.where(F.col("split") == SPLIT_TEST)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio import weather
 from pluvio.model import RainModel
-from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, broadcast_if_small, output_dir
+from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, broadcast_if_small, checkpoint, output_dir
 from pluvio.sources.csv_lines import BOM, bind_lines, header_names, request_aliases
 from pluvio.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_uploads")
 
 
-def parse_upload_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def bind_upload_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed request rows of every well-formed data line, and the rejected lines with a reason.
 
     Line 1 of each upload is its header; header names in scoring or training
@@ -31,6 +31,13 @@ def parse_upload_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bind_lines(data, "upload_id", "line_no", header, weather.REQUEST_COLUMNS, numeric, request_aliases())
 
 
+def parse_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-formed data line of the uploads as a typed row; the rest is quarantined with a reason."""
+    rows, rejected = bind_upload_lines(upload_lines(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(output_dir(spark, "quarantine_upload_lines"))
+    return rows
+
+
 def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: byte-order mark, header naming, column order, data lines, bad lines, missing cells."""
     lines = upload_lines(spark, data_dir)
@@ -44,11 +51,14 @@ def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def all_in(arr):
         return F.forall("names", lambda n: F.array_contains(arr, n))
 
+    def out_of_order(arr):
+        places = F.transform("names", lambda n: F.array_position(arr, n))
+        return F.array_sort(places) != places
+
     naming = F.when(all_in(scoring), "scoring").when(all_in(training), "training").otherwise("mixed")
     head = head.withColumn("naming", naming).withColumn(
         "reordered",
-        F.when(F.col("naming") == "scoring", F.col("names") != scoring)
-        .when(F.col("naming") == "training", F.col("names") != training),
+        F.when(F.col("naming") == "scoring", out_of_order(scoring)).when(F.col("naming") == "training", out_of_order(training)),
     )
     hdr = broadcast_if_small(head.select("upload_id", F.size("names").alias("_n")), BROADCAST_NARROW_ROW_LIMIT)
     data = lines.where(F.col("line_no") > 1).join(hdr, "upload_id", "left")
@@ -71,11 +81,12 @@ def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every well-formed data line of every upload; quarantine the rest; one CSV per upload."""
-    rows, rejected = parse_upload_lines(upload_lines(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(output_dir(spark, "quarantine_upload_lines"))
+    rows = parse_upload_lines(spark, data_dir)
     model = RainModel.from_tables(spark, data_dir)
-    scored = model.score(rows, keep_columns=["upload_id", "line_no", "Date", "Location"])
-    scored.write.mode("overwrite").partitionBy("upload_id").options(
+    # Stored once: the rows are written in order and returned, and the networks run a single time.
+    scored = checkpoint(model.score(rows, keep_columns=["upload_id", "line_no", "Date", "Location"]))
+    ordered = scored.repartitionByRange("upload_id", "line_no").sortWithinPartitions("upload_id", "line_no")
+    ordered.write.mode("overwrite").partitionBy("upload_id").options(
         header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(
         output_dir(spark, "scored_uploads_csv")

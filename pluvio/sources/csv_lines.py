@@ -3,8 +3,9 @@
 ``spark.read.csv`` takes one header for all files and binds the rest by
 position, which silently swaps columns of files written in another order.
 Here every line stays a row keyed by its file; each file's header is split
-once and joined back to the file's data lines, and cells are picked out of a
-name -> value map. Headers are one row per file; they are broadcast when
+once into the positions of the wanted columns, which are joined back to the
+file's data lines. Cells in double quotes may hold commas and doubled quotes;
+columns that were not asked for are ignored. Headers are one row per file; they are broadcast when
 their checked count allows, else joined by a shuffle that adaptive execution
 splits when one file holds most of the lines.
 """
@@ -17,14 +18,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio import weather
-from pluvio.session import BROADCAST_HEADER_ROW_LIMIT, broadcast_if_small
+from pluvio.session import BROADCAST_HEADER_ROW_LIMIT, broadcast_if_small, checkpoint
 
 BOM = "\ufeff"
 
 
+# A comma, then a cell in double quotes or plain text up to the next comma.
+CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+
+
+def split_fields(line: Column) -> Column:
+    """The cells of a CSV line, without the quotes around quoted cells."""
+
+    def plain(cell: Column) -> Column:
+        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike('(?s)^".*"$'), inner).otherwise(cell)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1)), plain)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
 def header_names(line: Column) -> Column:
-    """Header line without a leading byte-order mark, split on commas."""
-    return F.split(F.regexp_replace(line, f"^{BOM}", ""), ",", -1)
+    """The cells of a header line, a leading byte-order mark ignored."""
+    return split_fields(F.regexp_replace(line, f"^{BOM}", ""))
 
 
 def missing_token(cell: Column, tokens: Sequence[str] = weather.MISSING_TOKENS) -> Column:
@@ -61,30 +77,36 @@ def bind_lines(
     lines: file_col, line_no_col, line (data lines only). header: file_col, names.
     Returns (rows, rejected). rows has file_col, line_no_col and ``columns``
     (``numeric`` ones as doubles, others as text); missing tokens become null.
-    rejected has file_col, line_no_col, reason, for lines whose field count
-    differs from the header's, or whose file has no header.
+    rejected has file_col, line_no_col and reason: no_header, missing_column or
+    repeated_column for all lines of a file whose header is absent, lacks one of
+    ``columns`` or has it twice; field_count or not_a_number for single lines.
     """
-    hdr = header.select(file_col, canonical_names(F.col("names"), aliases).alias("_names"))
-    hdr = broadcast_if_small(hdr, BROADCAST_HEADER_ROW_LIMIT)
-    joined = lines.join(hdr, on=file_col, how="left").withColumn("_fields", F.split(F.col("line"), ",", -1))
-    ok = F.col("_names").isNotNull() & (F.size("_fields") == F.size("_names"))
-    reason = F.when(F.col("_names").isNull(), F.lit("no_header")).otherwise(F.lit("field_count"))
-    rejected = joined.where(~ok).select(file_col, line_no_col, reason.alias("reason"))
-    good = joined.where(ok).withColumn("_cells", F.map_from_arrays("_names", "_fields"))
-    cells = {}
-    for c in columns:
-        raw = F.try_element_at(F.col("_cells"), F.lit(c))
-        val = F.when(missing_token(raw, tokens), F.lit(None)).otherwise(raw)
-        cells[c] = val
-    typed = good.select(
+    names = canonical_names(F.col("names"), aliases)
+    wanted = F.array(*[F.lit(c) for c in columns])
+    hdr = header.select(
         file_col,
-        line_no_col,
-        *[
-            (cells[c].try_cast("double") if c in numeric else cells[c].cast("string")).alias(c)
-            for c in columns
-        ],
+        F.size("names").alias("_width"),
+        F.transform(wanted, lambda c: F.array_position(names, c).cast("int")).alias("_at"),
+        F.exists(wanted, lambda c: F.size(F.filter(names, lambda n: n == c)) > 1).alias("_repeated"),
+    )
+    hdr = broadcast_if_small(hdr, BROADCAST_HEADER_ROW_LIMIT)
+    cells = lines.join(hdr, on=file_col, how="left").withColumn("_fields", split_fields(F.col("line")))
+    fault = (
+        F.when(F.col("_at").isNull(), "no_header")
+        .when(F.array_contains("_at", 0), "missing_column")
+        .when(F.col("_repeated"), "repeated_column")
+        .when(F.size("_fields") != F.col("_width"), "field_count")
     )
-    return typed, rejected
+    texts = []
+    for i, c in enumerate(columns):
+        raw = F.get("_fields", F.col("_at")[i] - 1)
+        texts.append(F.when(~missing_token(raw, tokens), raw).alias(c))
+    cells = cells.select(file_col, line_no_col, fault.alias("_fault"), *texts)
+    wrong = [F.col(c).isNotNull() & F.col(c).try_cast("double").isNull() for c in columns if c in numeric]
+    cells = cells.withColumn("_fault", F.when(F.col("_fault").isNotNull(), F.col("_fault")).when(F.array_contains(F.array(F.lit(False), *wrong), True), "not_a_number"))
+    typed = [F.col(c).try_cast("double").alias(c) if c in numeric else F.col(c) for c in columns]
+    rejected = cells.where("_fault is not null").select(file_col, line_no_col, F.col("_fault").alias("reason"))
+    return cells.where("_fault is null").select(file_col, line_no_col, *typed), rejected
 
 
 def require_columns(header: DataFrame, file_col: str, columns: Sequence[str], aliases: Mapping[str, str]) -> None:
@@ -99,21 +121,21 @@ def require_columns(header: DataFrame, file_col: str, columns: Sequence[str], al
 def read_csv_files(spark, path: str, columns: Sequence[str], numeric: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files under ``path``, each bound by its own header; fail on a missing column.
 
-    Every file's first line is its header: the line whose fields include all
-    of ``columns`` names, found per file (a data line never holds only column
-    names). Missing-value tokens become null; ``numeric`` columns are doubles.
+    Every file's first line is its header. Missing-value tokens become null;
+    ``numeric`` columns are doubles; other columns of the files are ignored.
     """
     aliases = dict(aliases or {c: c for c in columns})
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line"))
-    fields = header_names(F.col("line"))
-    known = F.array(*[F.lit(c) for c in aliases])
-    is_header = F.forall(fields, lambda n: F.array_contains(known, n))
-    lines = lines.withColumn("_is_header", is_header)
-    header = lines.where("_is_header").select("_file", fields.alias("names")).dropDuplicates(["_file"])
+    # Ids grow along a file, so the smallest one of the part at offset 0 is the first line.
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line")
+    ).withColumn("_line_no", F.monotonically_increasing_id())
+    first = lines.where("_start = 0").groupBy("_file").agg(F.min(F.struct("_line_no", "line")).alias("_first"))
+    header = checkpoint(first.select("_file", F.col("_first._line_no").alias("_first_no"), header_names(F.col("_first.line")).alias("names")))
     require_columns(header, "_file", columns, aliases)
-    data = lines.where(~F.col("_is_header")).withColumn("_line_no", F.monotonically_increasing_id())
+    starts = broadcast_if_small(header.select("_file", "_first_no"), BROADCAST_HEADER_ROW_LIMIT)
+    data = lines.join(starts, "_file").where("_line_no <> _first_no").select("_file", "_line_no", "line")
     rows, rejected = bind_lines(data, "_file", "_line_no", header, columns, numeric, aliases)
     bad = rejected.limit(1).collect()
     if bad:
-        raise ValueError(f"line with a wrong field count in {bad[0]['_file']}")
+        raise ValueError(f"unreadable line ({bad[0]['reason']}) in {bad[0]['_file']}")
     return rows.select(*columns)

@@ -1,9 +1,12 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from pluvio import weather
 from pluvio.model import RainModel
-from pluvio.plans.uploads import parse_upload_lines
+from pluvio.plans.uploads import bind_upload_lines
+from pluvio.sources.csv_lines import read_csv_files
 from pluvio.sources.tables import read_table
 
 from conftest import as_multiset
@@ -37,16 +40,39 @@ def test_upload_lines_bind_by_header_name(spark):
     good = "Corvanna,2020-01-02,1.5,20.0,NA,4.0,5.0,N,30.0,E,W,10.0,12.0,50.0,40.0,1010.0,1008.0,3.0,4.0,10.0,18.0,No"
     short = good.rsplit(",", 1)[0]
     lines = spark.createDataFrame([(1, 1, header), (1, 2, good), (1, 3, short)], "upload_id long, line_no int, line string")
-    rows, rejected = parse_upload_lines(lines)
+    rows, rejected = bind_upload_lines(lines)
     r = rows.first()
     assert (r.Location, r.Date, r.MinTemp_degC, r.RainfallToday_mm, r.RainToday) == ("Corvanna", "2020-01-02", 1.5, None, "No")
     assert [(x.line_no, x.reason) for x in rejected.collect()] == [(3, "field_count")]
-    assert os is not None
 
 
-def test_scoring_accepts_history_and_unit_names(spark, small_dir):
-    from pluvio import weather
+def test_upload_lines_with_quotes_and_faults(spark):
+    # Made-up upload text for the test: quoted cells, a column of the client's own, and broken files.
+    names = weather.REQUEST_RAW_COLUMNS
+    header = ",".join([*names, '"my, ""note"""'])
+    numbers = ["1"] * (len(names) - 2)
+    line = lambda place, first="1", last="x": ",".join(['"2020-01-02"', place, first, *numbers[1:], last])
+    rows = [
+        (1, 1, header), (1, 2, line('"A, ""B"""')), (1, 3, line("C", last='"x,y"')), (1, 4, line("D", first="few")), (1, 5, line("E") + ","),
+        (2, 1, header + ",Date"), (2, 2, line("F") + ",x"), (3, 1, header.replace("MinTemp", "Min")), (3, 2, line("G")), (4, 2, line("H")),
+    ]
+    good, rejected = bind_upload_lines(spark.createDataFrame(rows, "upload_id long, line_no int, line string"))
+    assert sorted((r.Location, r.Date, r.MinTemp_degC) for r in good.collect()) == [('A, "B"', "2020-01-02", 1.0), ("C", "2020-01-02", 1.0)]
+    assert {(r.upload_id, r.line_no): r.reason for r in rejected.collect()} == {
+        (1, 4): "not_a_number", (1, 5): "field_count", (2, 2): "repeated_column", (3, 2): "missing_column", (4, 2): "no_header",
+    }
+
+
+def test_csv_files_bind_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('v,k,own\n1.5,"x, y",z\nNA, k ,\n')
+    (tmp_path / "b.csv").write_text("k,v\nv,2\n")
+    rows = read_csv_files(spark, str(tmp_path), ["k", "v"], ["v"]).collect()
+    assert as_multiset(rows) == as_multiset([("x, y", 1.5), (" k ", None), ("v", 2.0)])
+    with pytest.raises(ValueError, match="required column w"):
+        read_csv_files(spark, str(tmp_path), ["k", "w"], [])
+
 
+def test_scoring_accepts_history_and_unit_names(spark, small_dir):
     model = RainModel.from_tables(spark, small_dir)
     req = read_table(spark, small_dir, "score_requests")
     by_raw = req.withColumnsRenamed({m.column: m.raw for m in weather.MEASUREMENTS})
@@ -58,8 +84,6 @@ def test_scoring_accepts_history_and_unit_names(spark, small_dir):
 
 
 def test_preset_matches_saved_runs(spark, small_dir):
-    from pluvio import weather
-
     for run in read_table(spark, small_dir, "model_runs").collect():
         assert list(run.feature_names) == weather.FEATURE_NAMES
         assert {c.point: c.degrees for c in run.compass} == weather.COMPASS

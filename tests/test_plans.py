@@ -1,10 +1,10 @@
 import math
 
-from pyspark.sql import functions as F
-
 from pluvio import weather
 from pluvio.plans import fill_state, history, splits
 
+from conftest import as_multiset
+
 
 def test_prepared_row_count_laws(spark, small_dir):
     r = history.prepared_row_count(spark, small_dir).first()
@@ -54,4 +54,12 @@ def test_publish_fill_state_replaces_only_its_version(spark, small_dir):
     versions = {r.model_version: r["count"] for r in second.groupBy("model_version").count().collect()}
     assert versions["refit-all"] == fill_state.fit_imputer_state(spark, small_dir).count()
     assert {"rain-2021-03", "rain-2022-01"} <= set(versions)
-    assert F is not None
+
+
+def test_stored_fill_state_fills_rows(spark, small_dir):
+    fitted = fill_state.fit_imputer_state(spark, small_dir)
+    stored = fill_state.stored_fill_state(spark, "accepted_stations")
+    assert as_multiset(stored.collect()) == as_multiset(fitted.collect())
+    prepared = history.prepare_training_rows(spark, small_dir)
+    filled = fill_state.filled_training_rows(prepared, stored)
+    assert filled.count() == prepared.count() and filled.where("MinTemp_degC is null").count() == 0
