@@ -13,6 +13,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from pluvio.model import RainModel, request_fill_columns
 from pluvio.operators import metrics
 from pluvio.operators.features import encoded_feature_columns, fit_scaler as fit_scaler_frame
 from pluvio.operators.impute import apply_fill
-from pluvio.operators.mlp import OUTPUT_RELU, OUTPUT_SIGMOID, Layers, network_column
+from pluvio.operators.mlp import OUTPUT_RELU, OUTPUT_SIGMOID, Layers, forward, network_column
 from pluvio.operators.neighbours import exact_neighbours, smote
 from pluvio.operators.train import TrainConfig, TrainResult, train_network
 from pluvio.plans.fill_state import fit_fill_state
@@ -322,6 +324,17 @@ def train_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def snapshot_predictions(snapshots: list[Layers], output: str):
+    """A function of the feature array: the prediction of the network after each epoch, in one call per batch."""
+
+    @F.pandas_udf("array<double>")
+    def predict(features: pd.Series) -> pd.Series:
+        x = np.stack(features.to_numpy()) if len(features) else np.zeros((0, N))
+        return pd.Series(list(np.column_stack([forward(x, layers, output) for layers in snapshots])))
+
+    return predict
+
+
 def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch training loss and validation metrics of both networks."""
     data = training_data(prepare_training_rows(spark, data_dir))
@@ -329,12 +342,8 @@ def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     val = data.rows.where(F.col("split") == SPLIT_VALIDATION).select("label", "amount", "features")
     parts = []
     for net, res, output in (("regressor", amount, OUTPUT_RELU), ("classifier", rain, OUTPUT_SIGMOID)):
-        cols = {f"e{e}": network_column([F.col("features")[i] for i in range(N)], layers, output) for e, layers in enumerate(res.snapshots, start=1)}
-        scored = checkpoint(val.withColumns(cols))
-        stacked = scored.select(
-            "label", "amount",
-            F.explode(F.array(*[F.struct(F.lit(e).alias("epoch"), F.col(f"e{e}").alias("pred")) for e in range(1, len(res.snapshots) + 1)])).alias("s"),
-        ).select("label", "amount", "s.epoch", "s.pred")
+        scored = checkpoint(val.select("label", "amount", snapshot_predictions(res.snapshots, output)("features").alias("preds")))
+        stacked = scored.select("label", "amount", F.posexplode("preds").alias("at", "pred")).withColumn("epoch", F.col("at") + 1)
         losses = spark.createDataFrame([(e, float(v)) for e, v in enumerate(res.epoch_losses, start=1)], "epoch int, train_loss double")
         if output == OUTPUT_RELU:
             err = F.col("pred") - F.col("amount")
