@@ -20,6 +20,7 @@ from pluvio.session import checkpoint
 
 SIGNATURE = 256  # components; a power of two
 BAND_ROWS = 6  # with 42 bands, a pair at similarity 0.8 shares a band with probability 1 - 3e-6
+BLOCK_SHINGLES = 1 << 19  # shingles of one bucket that a task holds at once, on average
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +130,85 @@ def _one_set(text: pa.Array, shingle: int) -> np.ndarray:
     return np.zeros(0, np.uint64)
 
 
+def _meet(shingle: int, percent: int):
+    """Links between the components of one block: every stray document against all of other components.
+
+    Components that a link joins count as one from then on, so what is already
+    connected is not compared again.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        parts = [shingle_sets(data, offsets, shingle) for _, data, offsets in text_slices(block["text"])]
+        _, codes = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)
+        sizes = np.concatenate([np.diff(ends) for _, ends in parts])
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        component = block["component_id"].to_numpy()
+        label, links = component.copy(), []
+        marked = np.zeros(len(codes), np.int32)
+        for i in np.flatnonzero(block["stray"].to_numpy()):
+            apart = label != label[i]
+            if not apart.any():
+                continue
+            own = codes[ends[i] : ends[i + 1]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[codes], ends[:-1])
+            marked[own] = 0
+            near = np.flatnonzero(apart & (100 * common >= percent * (sizes + sizes[i] - common)))
+            if len(near):
+                links += [(component[i], other) for other in np.unique(component[near])]
+                label[np.isin(label, label[near])] = label[i]
+        u, v = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"u": u, "v": v})
+
+    return run
+
+
+def _links_between(banded: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (u, v) between components whose documents meet in a bucket.
+
+    ``banded`` has doc_id, n_shingles, component_id and band. Two documents of
+    different components cannot both belong to the bucket's largest one, so it
+    is enough to compare the others, its strays, with the whole bucket. Large
+    buckets are dealt into blocks of both, of which every combination meets.
+    Buckets that hold the same documents are compared once.
+    """
+    per_component = banded.groupBy("band", "component_id").agg(
+        F.count("*").alias("n"),
+        F.sum("n_shingles").alias("shingles"),
+        *[F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"content_{i}") for i in range(2)],
+    )
+    largest = F.struct("n", "component_id")
+    mixed = (
+        per_component.groupBy("band")
+        .agg(
+            F.max_by("component_id", largest).alias("main"),
+            F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+            F.ceil((F.sum("shingles") - F.max_by("shingles", largest)) / BLOCK_SHINGLES).cast("int").alias("stray_blocks"),
+            F.sum("n").alias("n"),
+            *[F.bit_xor(f"content_{i}").alias(f"content_{i}") for i in range(2)],
+        )
+        .where("stray_blocks > 0")
+        .groupBy("n", "content_0", "content_1")
+        .agg(F.min_by(F.struct("band", "main", "blocks", "stray_blocks"), "band").alias("bucket"))
+        .select("bucket.*")
+    )
+    place = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    stray_place = F.pmod(F.xxhash64("doc_id", F.lit("stray")), F.col("stray_blocks")).cast("int")
+    as_any = F.transform(F.sequence(F.lit(0), F.col("stray_blocks") - 1), lambda j: F.struct(place.alias("block"), j.alias("stray_block")))
+    as_stray = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(i.alias("block"), stray_place.alias("stray_block")))
+    dealt = (
+        banded.join(mixed, "band")
+        .withColumn("stray", F.col("component_id") != F.col("main"))
+        .withColumn("at", F.explode(F.when(F.col("stray"), F.array_union(as_any, as_stray)).otherwise(as_any)))
+        .select("doc_id", "component_id", "stray", "band", "at.*")
+    )
+    return (
+        dealt.join(texts, "doc_id")
+        .groupBy("band", "block", "stray_block")
+        .applyInArrow(_meet(shingle, percent), "u long, v long")
+    )
+
+
 def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, band_rows: int = BAND_ROWS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -136,10 +216,11 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, band_
     read. Null texts and texts without words have an empty set, link with
     nothing and are kept. Documents with equal sets are one class from the
     start, so a group of exact copies costs one signature comparison however
-    large it is. In each band's bucket, every class is compared with the
-    bucket's smallest and largest id, not with every other: candidates grow
-    with the rows, and the many bands give many such hubs. Each candidate is
-    confirmed on the full sets.
+    large it is. In each band's bucket, every class is first compared with the
+    bucket's smallest and largest id, which joins most of a group at a cost
+    that grows with the rows. Then all pairs of a bucket that are still in
+    different components are compared, so every pair that shares a band is
+    either connected or known to be apart. All comparisons use the full sets.
     """
     texts = docs.select("doc_id", "text")
     sketches = checkpoint(
@@ -165,8 +246,12 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, band_
         .mapInArrow(_verify(shingle, percent), "u long, v long")
     )
     found = components(links).withColumnRenamed("node", "first")
-    return members.join(found, "first", "left").select(
+    grouped = checkpoint(members.join(found, "first", "left").withColumn("component_id", F.coalesce("component_id", "first")))
+    met = grouped.where("bands is not null and n_shingles > 0").join(involved, "doc_id", "left_semi")
+    banded = met.select("doc_id", "n_shingles", "component_id", F.explode("bands").alias("band"))
+    joined = components(_links_between(banded, theirs, shingle, percent)).select(F.col("node").alias("component_id"), F.col("component_id").alias("whole"))
+    return grouped.join(joined, "component_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component_id", "first")).alias("component_id"),
+        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("whole", "component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))

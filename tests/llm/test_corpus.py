@@ -104,6 +104,24 @@ def test_near_copies_match_all_pairs(docs, texts, nothing):
     assert near_copy_groups(nothing).count() == 0
 
 
+def test_near_copies_of_a_spread_out_group_are_all_joined(spark):
+    rng = random.Random(3)
+    base = [str(rng.random()) for _ in range(120)]  # made-up words
+    rows = []
+    for i in range(300):
+        gone = set(rng.sample(range(120), rng.randint(6, 9)))
+        rows.append((i, [f"{i}-{j}" if j in gone else w for j, w in enumerate(base)]))
+    group = list(range(300))
+    for a, x in rows:
+        for b, y in rows[:a]:
+            common = len(set(x) & set(y))
+            if group[a] != group[b] and 100 * common >= 80 * (240 - common):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copy_groups(docs, shingle=1).collect()} == dict(enumerate(group))
+
+
 def test_signatures_estimate_the_similarity():
     rng = np.random.default_rng(5)
     a = rng.integers(0, 1 << 63, 900).astype(np.uint64)
