@@ -187,6 +187,19 @@ def test_personal_data_in_exact_formats(spark, nothing):
     assert personal_data(nothing).count() == 0
 
 
+def test_personal_data_in_loose_forms(spark):
+    # Invented addresses and numbers.
+    rng = random.Random(4)
+    number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    rows = [(i, f"some words here u{i}.x@mail{i % 7}.example.com and more words +1 {number()} end") for i in range(300)]
+    personal = ["jo at mail dot org", "ann.b [at] post [dot] example [dot] com", "(394) 555-4006", "212-555-0187"]
+    harmless = ["2021-03-14", "home at last.Then", "12 40 33 51", "15 000 000"]
+    rows += [(1000 + i, f"some words here {t} and more") for i, t in enumerate(personal + harmless)]
+    texts = dict(rows)
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()
+    assert sorted(texts[r.doc_id][s.start : s.end] for r in found for s in r.spans) == sorted(personal)
+
+
 def test_labellers_and_scorer_find_what_reviewers_reject(spark, nothing):
     votes = np.array([[1, 1, 0], [0, 0, 0], [1, 0, 0], [0, -1, 1]])
     posterior, _ = estimate_labellers(votes, np.array([30.0, 200, 20, 1]))
