@@ -23,11 +23,36 @@ RETRY_CELLS = (33, 69, 141)  # thirds of 11, 23 and 47 cells: no common factor,
 GROUP_PARAGRAPHS = 8  # paragraphs in each part of a text, when the fingerprint itself is too small
 PEEL_ROUNDS = 10
 CHUNK_ROWS = 2_000
+LONG_LINE = 200  # characters; longer lines are several paragraphs
+PIECE_WORDS = 8  # words in a piece of a long line, on average
+WORD_END = r"(?<=[^\p{L}\p{M}]|\p{IsIdeographic})"
+
+
+def _piece_digests(line: Column) -> Column:
+    """Digests of the pieces of a line, which end after every word whose hash meets a condition.
+
+    The words alone decide where a piece ends, so an edit changes only the
+    pieces that it touches.
+    """
+    start = F.struct(F.array().cast("array<long>").alias("done"), F.lit(0).cast("long").alias("open"))
+
+    def add(state: Column, word: Column) -> Column:
+        digest = F.xxhash64(state["open"], word)
+        ends = F.pmod(F.xxhash64(word), F.lit(PIECE_WORDS)) == 0
+        return F.when(ends, F.struct(F.concat(state["done"], F.array(digest)).alias("done"), F.lit(0).cast("long").alias("open"))).otherwise(
+            F.struct(state["done"].alias("done"), digest.alias("open"))
+        )
+
+    return F.aggregate(F.split(line, WORD_END), start, add, lambda s: F.when(s["open"] == 0, s["done"]).otherwise(F.concat(s["done"], F.array(s["open"]))))
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of the lines of a text; a null text is one empty line."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line)))
+    """Distinct digests of the lines of a text, long lines in pieces; a null text is one empty line."""
+
+    def of_line(line: Column) -> Column:
+        return F.when(F.length(line) <= LONG_LINE, F.array(F.xxhash64(line))).otherwise(_piece_digests(line))
+
+    return F.array_distinct(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), of_line)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -164,6 +164,15 @@ def test_fingerprints_tell_the_share_of_common_lines(spark, docs, texts, nothing
     assert with_next_text(nothing).count() == 0
 
 
+def test_fingerprints_keep_the_unchanged_half_of_a_long_line(spark):
+    rng = random.Random(6)
+    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(200))
+    old, other = line(), line()
+    table = spark.createDataFrame([(old, old[:600] + other[600:], other)], "old string, new string, other string")
+    (row,) = compare_versions(table, "old", ["new", "other"]).collect()
+    assert 0.2 < row.near_new < 0.5 and row.near_other < 0.05
+
+
 def test_language_is_found_on_texts_not_learned_from(spark, nothing):
     rng = random.Random(1)
     made = [("ab", "abcabd"), ("xy", "xyzxyw")]  # two made-up languages with letters of their own
