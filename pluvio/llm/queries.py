@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pluvio.llm.contamination import contamination
 from pluvio.llm.fingerprints import compare_versions, with_next_text
 from pluvio.llm.language import fit_language_model
+from pluvio.llm.license_scan import license_scan
 from pluvio.llm.near_copies import near_copy_groups
 from pluvio.llm.packing import pack_documents
 from pluvio.llm.personal_data import KINDS, personal_data
@@ -111,3 +112,8 @@ def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of 100 or more bytes that stand earlier in the corpus."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or carries the notice of."""
+    return license_scan(read_table(spark, data_dir, "documents"))
