@@ -9,6 +9,7 @@ from pluvio import weather
 from pluvio.model import RainModel
 from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, broadcast_if_small, checkpoint, output_dir
 from pluvio.sources.csv_lines import BOM, bind_lines, header_names, request_aliases
+from pluvio.sources.csv_records import CSV_FORMAT, read_csv_records
 from pluvio.sources.tables import read_table
 
 # Tokens the quality report counts as missing cells.
@@ -46,8 +47,9 @@ def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     head = lines.where(F.col("line_no") == 1).select(
         "upload_id",
         F.col("line").startswith(BOM).alias("bom"),
-        header_names(F.col("line")).alias("names"),
+        F.split(F.regexp_replace("line", f"^{BOM}", ""), ",", -1).alias("names"),
     )
+
     def all_in(arr):
         return F.forall("names", lambda n: F.array_contains(arr, n))
 
@@ -92,3 +94,20 @@ def score_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         output_dir(spark, "scored_uploads_csv")
     )
     return scored
+
+
+def score_csv_files(spark: SparkSession, path: str, model: RainModel, name: str = "scored_csv_files") -> DataFrame:
+    """Score the clients' CSV files under ``path`` and write them as CSV, predictions added.
+
+    The written files hold the 22 columns of a request under their scoring
+    names, every column of the clients' own exactly as it came, and the three
+    predictions. They lie in the output folder ``name``, replacing earlier ones,
+    and are returned as read back. Own columns take no part in scoring, whatever
+    they are called. Records that can't be read go to ``<name>_rejected``.
+    """
+    rows, rejected, own = read_csv_records(spark, path, weather.REQUEST_COLUMNS, weather.COLUMN_MEASUREMENTS, request_aliases())
+    rejected.write.mode("overwrite").parquet(output_dir(spark, f"{name}_rejected"))
+    scored = model.score(rows).toDF(*weather.REQUEST_UNIT_COLUMNS, *own, *weather.PREDICTION_COLUMNS)
+    # An empty text is quoted, so that it does not come back as a missing one.
+    scored.write.mode("overwrite").options(**CSV_FORMAT, emptyValue='""').csv(output_dir(spark, name))
+    return spark.read.schema(scored.schema).options(**CSV_FORMAT).csv(output_dir(spark, name))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import weather
@@ -47,6 +47,15 @@ def missing_token(cell: Column, tokens: Sequence[str] = weather.MISSING_TOKENS)
     return cell.isin(list(tokens))
 
 
+# Digits with an optional sign, fraction and exponent. Spark's own cast also takes suffixes such as 1.5d.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def number(cell: Column) -> Column:
+    """The cell as a double, null if it is not written as a number."""
+    return F.when(cell.rlike(NUMBER), cell.try_cast("double"))
+
+
 def canonical_names(names: Column, aliases: Mapping[str, str]) -> Column:
     """Map each header name through ``aliases`` (unknown names kept as they are)."""
     amap = F.create_map(*[x for k, v in aliases.items() for x in (F.lit(k), F.lit(v))])
@@ -102,9 +111,9 @@ def bind_lines(
         raw = F.get("_fields", F.col("_at")[i] - 1)
         texts.append(F.when(~missing_token(raw, tokens), raw).alias(c))
     cells = cells.select(file_col, line_no_col, fault.alias("_fault"), *texts)
-    wrong = [F.col(c).isNotNull() & F.col(c).try_cast("double").isNull() for c in columns if c in numeric]
+    wrong = [F.col(c).isNotNull() & number(F.col(c)).isNull() for c in columns if c in numeric]
     cells = cells.withColumn("_fault", F.when(F.col("_fault").isNotNull(), F.col("_fault")).when(F.array_contains(F.array(F.lit(False), *wrong), True), "not_a_number"))
-    typed = [F.col(c).try_cast("double").alias(c) if c in numeric else F.col(c) for c in columns]
+    typed = [number(F.col(c)).alias(c) if c in numeric else F.col(c) for c in columns]
     rejected = cells.where("_fault is not null").select(file_col, line_no_col, F.col("_fault").alias("reason"))
     return cells.where("_fault is null").select(file_col, line_no_col, *typed), rejected
 
@@ -118,19 +127,33 @@ def require_columns(header: DataFrame, file_col: str, columns: Sequence[str], al
         raise ValueError(f"header of {bad[0][file_col]} lacks required column {bad[0]['missing'][0]}")
 
 
-def read_csv_files(spark, path: str, columns: Sequence[str], numeric: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
+def file_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """(_file, _start, line, _line_no): all lines of the files; _line_no grows along a file."""
+    return spark.read.text(path, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line")
+    ).withColumn("_line_no", F.monotonically_increasing_id())
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(_file, _first_no, names, crlf): the first line of each file, which is the smallest one of the part at offset 0.
+
+    ``crlf`` tells whether it still ends in a carriage return, which is no part of the last name.
+    """
+    first = lines.where("_start = 0").groupBy("_file").agg(F.min(F.struct("_line_no", "line")).alias("_first"))
+    line = F.col("_first.line")
+    names = header_names(F.regexp_replace(line, "\r$", ""))
+    return checkpoint(first.select("_file", F.col("_first._line_no").alias("_first_no"), names.alias("names"), line.endswith("\r").alias("crlf")))
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str], numeric: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files under ``path``, each bound by its own header; fail on a missing column.
 
     Every file's first line is its header. Missing-value tokens become null;
     ``numeric`` columns are doubles; other columns of the files are ignored.
     """
     aliases = dict(aliases or {c: c for c in columns})
-    # Ids grow along a file, so the smallest one of the part at offset 0 is the first line.
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line")
-    ).withColumn("_line_no", F.monotonically_increasing_id())
-    first = lines.where("_start = 0").groupBy("_file").agg(F.min(F.struct("_line_no", "line")).alias("_first"))
-    header = checkpoint(first.select("_file", F.col("_first._line_no").alias("_first_no"), header_names(F.col("_first.line")).alias("names")))
+    lines = file_lines(spark, path)
+    header = file_headers(lines)
     require_columns(header, "_file", columns, aliases)
     starts = broadcast_if_small(header.select("_file", "_first_no"), BROADCAST_HEADER_ROW_LIMIT)
     data = lines.join(starts, "_file").where("_line_no <> _first_no").select("_file", "_line_no", "line")
