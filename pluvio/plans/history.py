@@ -44,6 +44,12 @@ def prepare_all_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(prepare_history(observations(spark, data_dir), None))
 
 
+def all_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training rows of every station, in the column order of the history, with target and month."""
+    columns = [*weather.REQUEST_COLUMNS, weather.TARGET_LABEL, weather.TARGET_AMOUNT, "Month"]
+    return prepare_history(observations(spark, data_dir), None).select(*columns)
+
+
 def allowlist_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows of the accepted stations only, unchanged, copies kept."""
     return keep_values(observations(spark, data_dir), "Location", weather.STATIONS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -165,7 +165,11 @@ class TrainingData:
 
 def training_data(prepared: DataFrame) -> TrainingData:
     """Split, fill (state from training rows only), encode and standardise prepared rows."""
-    split = split_prepared(with_row_ids(prepared, materialize=False))
+    return encode_split(split_prepared(with_row_ids(prepared, materialize=False)))
+
+
+def encode_split(split: DataFrame) -> TrainingData:
+    """Fill, encode and standardise rows whose ``split`` is set, by what the rows outside the test split tell."""
     train = split.where(F.col("split") != SPLIT_TEST)
     state = checkpoint(fit_fill_state(train))
     # Checkpointed: it feeds the scaler fit and the standardised rows, and a
@@ -190,13 +194,13 @@ def _predict(df: DataFrame, layers: Layers, output: str, name: str) -> DataFrame
 
 
 def train_amount_network(data: TrainingData, cfg: TrainConfig | None = None, keep_snapshots: bool = False) -> TrainResult:
-    cfg = cfg or TrainConfig(output=OUTPUT_RELU)
+    cfg = replace(cfg or TrainConfig(), output=OUTPUT_RELU)
     fit = data.rows.where(F.col("split") == SPLIT_FIT)
     return train_network(fit, "features", "amount", cfg, keep_snapshots=keep_snapshots)
 
 
 def train_rain_network(data: TrainingData, cfg: TrainConfig | None = None, keep_snapshots: bool = False) -> tuple[TrainResult, int]:
-    cfg = cfg or TrainConfig(output=OUTPUT_SIGMOID)
+    cfg = replace(cfg or TrainConfig(), output=OUTPUT_SIGMOID)
     fit = data.rows.where(F.col("split") == SPLIT_FIT)
     balanced = smote_balance(fit)
     balanced = checkpoint(balanced.withColumn("row_id", F.xxhash64(F.col("row_id"), F.col("features"))))
@@ -204,15 +208,15 @@ def train_rain_network(data: TrainingData, cfg: TrainConfig | None = None, keep_
     return train_network(balanced, "features", "label", cfg, keep_snapshots=keep_snapshots), n_balanced
 
 
-def train_both(data: TrainingData, keep_snapshots: bool = False) -> tuple[TrainResult, tuple[TrainResult, int]]:
+def train_both(data: TrainingData, cfg: TrainConfig | None = None, keep_snapshots: bool = False) -> tuple[TrainResult, tuple[TrainResult, int]]:
     """Train the amount and rain networks at the same time.
 
     The two are independent, so their Spark jobs are submitted from two driver
     threads and share the cluster instead of waiting for each other.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        amount = pool.submit(train_amount_network, data, None, keep_snapshots)
-        rain = pool.submit(train_rain_network, data, None, keep_snapshots)
+        amount = pool.submit(train_amount_network, data, cfg, keep_snapshots)
+        rain = pool.submit(train_rain_network, data, cfg, keep_snapshots)
         return amount.result(), rain.result()
 
 
@@ -220,10 +224,10 @@ def _mean_fit_amount(data: TrainingData) -> float:
     return float(data.rows.where(F.col("split") == SPLIT_FIT).agg(F.avg("amount")).first()[0])
 
 
-def train_rainfall_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_rainfall_regressor(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None) -> DataFrame:
     """Train the amount network on fit rows; report validation errors against a mean baseline."""
     data = training_data(prepare_training_rows(spark, data_dir))
-    result = train_amount_network(data)
+    result = train_amount_network(data, cfg)
     _save_weights(spark, "trained_regressor", result.layers, "regressor")
     val = _predict(data.rows.where(F.col("split") == SPLIT_VALIDATION), result.layers, OUTPUT_RELU, "pred")
     base = _mean_fit_amount(data)
@@ -240,10 +244,10 @@ def train_rainfall_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_rain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_rain_classifier(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None) -> DataFrame:
     """Train the rain network on SMOTE-balanced fit rows; report validation loss, accuracy and AUC."""
     data = training_data(prepare_training_rows(spark, data_dir))
-    result, n_balanced = train_rain_network(data)
+    result, n_balanced = train_rain_network(data, cfg)
     _save_weights(spark, "trained_classifier", result.layers, "classifier")
     val = _predict(data.rows.where(F.col("split") == SPLIT_VALIDATION), result.layers, OUTPUT_SIGMOID, "p")
     val = checkpoint(val)
@@ -266,32 +270,48 @@ def _save_weights(spark: SparkSession, name: str, layers: Layers, network: str)
     frame.write.mode("overwrite").parquet(output_dir(spark, os.path.join("weights", name)))
 
 
-def train_model(spark: SparkSession, prepared: DataFrame, version: str, locations: list[str]) -> tuple[DataFrame, RainModel]:
-    """Train the whole model from prepared rows; save it; return the report row and the model."""
-    data = training_data(prepared)
-    amount, (rain, n_balanced) = train_both(data)
+@dataclass
+class Trained:
+    amount: TrainResult
+    rain: TrainResult
+    n_balanced: int
+    scored: DataFrame  # split, label, amount, pred, p
+    threshold: float
+
+
+def train_and_tune(data: TrainingData, cfg: TrainConfig | None = None) -> Trained:
+    """Train both networks on the fit rows, score all rows, and choose the threshold on the validation rows."""
+    amount, (rain, n_balanced) = train_both(data, cfg)
     scored = _predict(_predict(data.rows, amount.layers, OUTPUT_RELU, "pred"), rain.layers, OUTPUT_SIGMOID, "p")
     scored = checkpoint(scored.select("split", "label", "amount", "pred", "p"))
     val = scored.where(F.col("split") == SPLIT_VALIDATION)
     best = metrics.best_threshold(metrics.f1_sweep(val, "label", "p")).first()
-    threshold = float(best["threshold"])
+    return Trained(amount, rain, n_balanced, scored, float(best["threshold"]))
+
+
+def train_model(
+    spark: SparkSession, prepared: DataFrame, version: str, locations: list[str], cfg: TrainConfig | None = None
+) -> tuple[DataFrame, RainModel]:
+    """Train the whole model from prepared rows; save it; return the report row and the model."""
+    data = training_data(prepared)
+    trained = train_and_tune(data, cfg)
     model = RainModel(
         version=version,
-        threshold=threshold,
+        threshold=trained.threshold,
         feature_names=list(weather.FEATURE_NAMES),
         locations=list(locations),
         compass=dict(weather.COMPASS),
         fill_state=data.state,
         means=[float(r["mean"]) for r in data.scaler],
         scales=[float(r["scale"]) for r in data.scaler],
-        amount_net=amount.layers,
-        rain_net=rain.layers,
+        amount_net=trained.amount.layers,
+        rain_net=trained.rain.layers,
     )
     model.save(spark, output_dir(spark, os.path.join("models", version)))
     data.splits.write.mode("overwrite").parquet(
         output_dir(spark, os.path.join("splits", version))
     )
-    test = scored.where(F.col("split") == SPLIT_TEST)
+    test = trained.scored.where(F.col("split") == SPLIT_TEST)
     e = F.col("pred") - F.col("amount")
     counts = {r["split"]: r["count"] for r in data.rows.groupBy("split").count().collect()}
     reg = test.agg(F.avg(e * e).alias("test_mse"), F.avg(F.abs(e)).alias("test_mae"))
@@ -302,25 +322,25 @@ def train_model(spark: SparkSession, prepared: DataFrame, version: str, location
         F.lit(counts.get(SPLIT_FIT, 0)).cast("bigint").alias("n_fit"),
         F.lit(counts.get(SPLIT_VALIDATION, 0)).cast("bigint").alias("n_validation"),
         F.lit(counts.get(SPLIT_TEST, 0)).cast("bigint").alias("n_test"),
-        F.lit(n_balanced).cast("bigint").alias("n_balanced"),
+        F.lit(trained.n_balanced).cast("bigint").alias("n_balanced"),
         "test_mse",
         "test_mae",
         "test_cross_entropy",
         "test_auc",
-        F.lit(threshold).alias("threshold"),
+        F.lit(trained.threshold).alias("threshold"),
     )
     return report, model
 
 
-def train_rain_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_rain_models(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None) -> DataFrame:
     """Train, tune and save the rain model from the six accepted stations; report test metrics."""
-    report, _ = train_model(spark, prepare_training_rows(spark, data_dir), "trained-six-stations", weather.STATIONS)
+    report, _ = train_model(spark, prepare_training_rows(spark, data_dir), "trained-six-stations", weather.STATIONS, cfg)
     return report
 
 
-def train_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_all_stations(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None) -> DataFrame:
     """Train, tune and save the rain model from every station of the history."""
-    report, _ = train_model(spark, prepare_all_station_rows(spark, data_dir), "trained-all-stations", [])
+    report, _ = train_model(spark, prepare_all_station_rows(spark, data_dir), "trained-all-stations", [], cfg)
     return report
 
 
@@ -335,10 +355,10 @@ def snapshot_predictions(snapshots: list[Layers], output: str):
     return predict
 
 
-def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_training_history(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None) -> DataFrame:
     """Per-epoch training loss and validation metrics of both networks."""
     data = training_data(prepare_training_rows(spark, data_dir))
-    amount, (rain, _) = train_both(data, keep_snapshots=True)
+    amount, (rain, _) = train_both(data, cfg, keep_snapshots=True)
     val = data.rows.where(F.col("split") == SPLIT_VALIDATION).select("label", "amount", "features")
     parts = []
     for net, res, output in (("regressor", amount, OUTPUT_RELU), ("classifier", rain, OUTPUT_SIGMOID)):
