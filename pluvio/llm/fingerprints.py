@@ -1,49 +1,60 @@
 """Document fingerprints that tell how far two versions differ: invertible Bloom lookup sketches of paragraphs.
 
-A sketch has a few cells, each with the number, the XOR of the digests and the
-XOR of the check values of the paragraphs hashed to it; a paragraph goes to
-three cells. Subtracting two sketches cancels what the versions share, and
-peeling cells that hold one paragraph recovers the digests that differ. When a
-sketch is too small for that, larger ones are tried. Everything is DataFrame
-functions, evaluated row by row in the JVM.
+A sketch has cells, each with the number, the XOR of the digests and the XOR of
+the check values of the paragraphs hashed to it; a paragraph goes to three
+cells. Subtracting two sketches cancels what the versions share, and peeling
+cells that hold one paragraph recovers the digests that differ. The number of
+paragraphs bounds the difference, so it sets the size of the sketches that are
+subtracted; should peeling get stuck all the same, larger ones are tried.
+
+Cells are rows: only those that hold something exist, and a sketch, a
+subtraction and a round of peeling are each an aggregation of them. All rows of
+a document stay in one partition, so nothing is shuffled between the rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, broadcast_if_small
+from pluvio.session import checkpoint
 
 FINGERPRINT_CELLS = 12
-RETRY_CELLS = (33, 69, 141)  # thirds of 11, 23 and 47 cells: no common factor, so a clash does not repeat
-GROUP_PARAGRAPHS = 8  # paragraphs in each part of a text, when the fingerprint itself is too small
-PEEL_ROUNDS = 10
-CHUNK_ROWS = 2_000
+CELLS_A_PARAGRAPH = 4  # in each third of a sketch that is subtracted; empty cells cost nothing
+LEAST_CELLS = 64
+PEEL_ROUNDS = 3
 LONG_LINE = 200  # characters; longer lines are several paragraphs
-PIECE_WORDS = 8  # words in a piece of a long line, on average
-WORD_END = r"(?<=[^\p{L}\p{M}]|\p{IsIdeographic})"
+PIECE_WORDS = 16  # words in a piece of a long line, on average
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
+_ROW, _FOUND = "_row", -1  # the cell number under which recovered digests are counted
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def _piece_digests(line: Column) -> Column:
     """Digests of the pieces of a line, which end after every word whose hash meets a condition.
 
     The words alone decide where a piece ends, so an edit changes only the
-    pieces that it touches.
+    pieces that it touches. Scripts without spaces are cut into characters.
     """
-    start = F.struct(F.array().cast("array<long>").alias("done"), F.lit(0).cast("long").alias("open"))
 
-    def add(state: Column, word: Column) -> Column:
-        digest = F.xxhash64(state["open"], word)
-        ends = F.pmod(F.xxhash64(word), F.lit(PIECE_WORDS)) == 0
-        return F.when(ends, F.struct(F.concat(state["done"], F.array(digest)).alias("done"), F.lit(0).cast("long").alias("open"))).otherwise(
-            F.struct(state["done"].alias("done"), digest.alias("open"))
-        )
+    def cut(words: Column) -> Column:
+        last = F.size(words)
+        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.pmod(F.xxhash64(F.element_at(words, i)), F.lit(PIECE_WORDS)) == 0))
+
+        def pieces(ends: Column) -> Column:
+            starts = F.concat(F.array(F.lit(0)), ends)
+            return F.zip_with(F.slice(starts, F.lit(1), F.size(ends)), ends, lambda a, b: F.xxhash64(F.slice(words, a + 1, b - a)))
 
-    return F.aggregate(F.split(line, WORD_END), start, add, lambda s: F.when(s["open"] == 0, s["done"]).otherwise(F.concat(s["done"], F.array(s["open"]))))
+        return _let(ends, pieces)
+
+    return _let(F.when(line.rlike(UNSPACED), F.split(line, "")).otherwise(F.split(line, " ")), cut)
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -55,152 +66,97 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), of_line)))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _home(digest: Column, part: int, cells: int) -> Column:
-    """The cell of a digest in one third of the sketch."""
-    third = cells // 3
-    return F.pmod(F.shiftrightunsigned(digest, 1 + 20 * part), F.lit(third)).cast("int") + part * third
+def _homes(digest: Column, third: Column, salt: int) -> list[Column]:
+    """The cells of a digest, one in each third of a sketch."""
+    return [F.pmod(F.xxhash64(digest, F.lit(salt + part)), third) + part * third for part in range(3)]
 
 
-def _add(cell: Column, digest: Column, times: Column | int) -> Column:
-    """A cell with a digest added (or taken out: XOR is its own inverse)."""
-    return F.struct(
-        (cell["n"] + times).alias("n"),
-        cell["key"].bitwiseXOR(digest).alias("key"),
-        cell["mark"].bitwiseXOR(F.xxhash64(digest)).alias("mark"),
-    )
+def _cell(at: Column, n: Column | int, digest: Column, once: Column | None = None) -> Column:
+    """A change to a cell: ``n`` digests more, one of them ``digest``. Changes that agree in ``once`` count once."""
+    once = F.lit(None).cast("long") if once is None else once
+    n = n if isinstance(n, Column) else F.lit(n)
+    return F.struct(at.cast("long").alias("at"), once.alias("once"), n.cast("long").alias("n"), digest.alias("digest"), F.xxhash64(digest).alias("mark"))
 
 
-def sketch(digests: Column, cells: int) -> Column:
-    """The cells of a set of digests: an array of (n, key, mark)."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("mark"))
+def _add_up(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The cells that hold something after all changes: (keys, at, n, digest, mark)."""
+    sums = [f(c).alias(c) for f, c in zip([F.sum, F.bit_xor, F.bit_xor], ["n", "digest", "mark"], strict=True)]
+    return changes.groupBy(*keys, "at").agg(*sums).where("n <> 0 OR digest <> 0")
 
-    def third(part: int) -> Column:
-        placed = F.transform(digests, lambda d: F.struct(d.alias("key"), _home(d, part, cells).alias("at")))
-        first = part * (cells // 3)
 
-        def fill(homes: Column) -> Column:
-            def cell(i: Column) -> Column:
-                return F.aggregate(F.filter(homes, lambda h: h["at"] == i), empty, lambda c, h: _add(c, h["key"], 1))
+def _peel(cells: DataFrame, keys: list[str], salt: int) -> DataFrame:
+    """One round: take every digest that stands alone in a cell out of its three cells, and count it as found."""
+    alone = (F.col("at") != _FOUND) & (F.abs("n") == 1) & (F.xxhash64("digest") == F.col("mark"))
+    digest = F.col("digest")
+    taken = [_cell(home, -F.col("n"), digest, digest) for home in _homes(digest, F.col("third"), salt)]
+    nothing = F.struct(F.lit(_FOUND).cast("long").alias("at"), digest.alias("once"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("mark"))
+    same = F.struct("at", F.lit(None).cast("long").alias("once"), "n", "digest", "mark")
+    changes = cells.select(*keys, F.inline(F.when(alone, F.array(same, *taken, nothing)).otherwise(F.array(same))))
+    # A digest may stand alone in several of its cells; it is taken out once.
+    each = changes.groupBy(*keys, "at", "once").agg(*[F.first(c).alias(c) for c in ("n", "digest", "mark")])
+    return _add_up(each, keys)
 
-            return F.transform(F.sequence(F.lit(first), F.lit(first + cells // 3 - 1)), cell)
 
-        return _let(placed, fill)
+def _differences(sets: DataFrame, attempt: int) -> DataFrame:
+    """(_row, version, differ) for ``sets`` (_row, version, a, b): how many digests differ, null if peeling got stuck."""
+    keys, salt = [_ROW, "version", "third"], 3 * attempt
+    third = (F.size("a") + F.size("b")) * (CELLS_A_PARAGRAPH << attempt) + LEAST_CELLS
 
-    return F.concat(third(0), third(1), third(2))
+    def signed(side: str, sign: int) -> Column:
+        return F.transform(side, lambda d: F.struct(F.lit(sign).alias("sign"), d.alias("d")))
 
+    digests = sets.select(_ROW, "version", third.cast("long").alias("third"), F.inline(F.concat(signed("a", 1), signed("b", -1))))
+    changes = digests.select(*keys, F.inline(F.array(*[_cell(home, F.col("sign"), F.col("d")) for home in _homes(F.col("d"), F.col("third"), salt)])))
+    cells = reduce(lambda left, _: _peel(left, keys, salt), range(PEEL_ROUNDS), _add_up(changes, keys))
+    found = F.coalesce(F.max(F.when(F.col("at") == _FOUND, F.col("n"))), F.lit(0))
+    return cells.groupBy(_ROW, "version").agg(F.when(F.bool_and(F.col("at") == _FOUND), found).alias("differ"))
 
-def differing(left: Column, right: Column, cells: int) -> Column:
-    """How many digests differ between two sketches of ``cells`` cells; null if peeling gets stuck.
 
-    Each round takes out every digest that stands alone in a cell, which may
-    leave others alone for the next round.
-    """
-    rest = F.zip_with(
-        left,
-        right,
-        lambda a, b: F.struct(
-            (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["mark"].bitwiseXOR(b["mark"]).alias("mark")
-        ),
-    )
-
-    def peel(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["mark"]))
-        placed = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), *[_home(c["key"], part, cells).alias(f"at_{part}") for part in range(3)])))
-
-        def take_out(found: Column) -> Column:
-            def without(cell: Column, i: Column) -> Column:
-                here = F.filter(found, lambda f: (f["at_0"] == i) | (f["at_1"] == i) | (f["at_2"] == i))
-                return F.aggregate(here, cell, lambda c, f: _add(c, f["key"], -f["n"]))
-
-            rest = F.transform(state["cells"], without)
-            return F.when(F.size(found) == 0, state).otherwise(F.struct(rest.alias("cells"), (state["found"] + F.size(found)).alias("found")))
-
-        return _let(placed, take_out)
-
-    start = F.struct(rest.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)),
-        start,
-        peel,
-        lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["found"]),
-    )
-
-
-def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """Shared paragraphs of two versions as a share of all their paragraphs, 0 to 1.
-
-    ``a`` and ``b`` are their digests and the sketches their fingerprints. If
-    the fingerprints hold too many differences, both sets are dealt into small
-    groups by digest, and each group is compared by larger and larger sketches
-    (in the end, should all get stuck, by the digests themselves).
-    """
-    groups = F.ceil((F.size(a) + F.size(b)) / F.lit(2 * GROUP_PARAGRAPHS)).cast("int")
-
-    def of_group(g: Column) -> Column:
-        def part(of: Column) -> Column:
-            return F.filter(of, lambda d: F.pmod(F.xxhash64(d, F.lit(1)), groups) == g)
-
-        def attempt(sets: Column) -> Column:
-            a, b = sets["a"], sets["b"]
-            tries = [differing(sketch(a, cells), sketch(b, cells), cells) for cells in RETRY_CELLS]
-            return F.coalesce(*tries, F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
-
-        return _let(F.struct(part(a).alias("a"), part(b).alias("b")), attempt)
-
-    retried = F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), of_group), F.lit(0), lambda x, y: x + y)
-    differ = F.coalesce(differing(sketch_a, sketch_b, FINGERPRINT_CELLS), retried)
-    total = F.size(a) + F.size(b)
-    return (total - differ) / (total + differ)
-
-
-def printed(cells: Column) -> Column:
-    """A sketch as text: number, key and mark of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["mark"]))), "-")
-
-
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each document with that of the next smaller doc_id; the last takes the first's.
-
-    Ids are cut into ranges of about CHUNK_ROWS documents, and each range also
-    gets the first document of the range below it, so neighbours meet without
-    one global order. Only the ranges' first ids are ordered together.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, n = texts.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not n:
-        return texts.withColumn("next_text", F.col("text"))
-    width = max(1, (high - low + 1) * CHUNK_ROWS // n)
-    chunked = texts.withColumn("chunk", F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)))
-    heads = chunked.groupBy("chunk").agg(F.max("doc_id").alias("doc_id"))
-    above = F.lag("chunk").over(Window.orderBy(F.desc("chunk")))
-    last = heads.agg(F.min("chunk")).first()[0]
-    joints = heads.select("doc_id", F.coalesce(above, F.lit(last)).alias("to"))
-    extra = texts.join(broadcast_if_small(joints, BROADCAST_NARROW_ROW_LIMIT), "doc_id").select("doc_id", "text", F.col("to").alias("chunk"), F.lit(1).alias("joint"))
-    order = Window.partitionBy("chunk").orderBy("joint", F.desc("doc_id"))
-    both = chunked.withColumn("joint", F.lit(0)).unionByName(extra)
-    return both.withColumn("next_text", F.lead("text").over(order)).where("joint = 0").select("doc_id", "text", "next_text")
-
-
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as a string; equal texts have equal ones."""
-    return printed(sketch(paragraph_digests(text), FINGERPRINT_CELLS))
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(_row, version, fingerprint): the small sketch of each set of digests ``b``, as text."""
+    third = F.lit(FINGERPRINT_CELLS // 3)
+    digests = sets.select(_ROW, "version", F.explode("b").alias("d"))
+    changes = digests.select(_ROW, "version", F.inline(F.array(*[_cell(home, 1, F.col("d")) for home in _homes(F.col("d"), third, 0)])))
+    cells = _add_up(changes, [_ROW, "version"])
+    written = F.concat_ws(".", "at", F.hex("n"), F.hex("digest"), F.hex("mark"))
+    ordered = F.array_sort(F.collect_list(F.struct("at", written.alias("cell"))))
+    return cells.groupBy(_ROW, "version").agg(F.array_join(ordered["cell"], "-").alias("fingerprint"))
 
 
 def compare_versions(versions: DataFrame, first: str, others: list[str]) -> DataFrame:
-    """``versions`` with a fingerprint for each text column and the likeness of ``first`` to each of ``others``.
+    """Fingerprint the text columns ``first`` and ``others``, and compare ``first`` with each of the others.
 
-    Adds fingerprint_<column> and near_<column>. A null text counts as empty.
+    Returns the other columns of ``versions``, and for each text column c
+    fingerprint_c, which is equal for equal texts, and (but for ``first``)
+    near_c: the paragraphs that both texts have as a share of all that either
+    has, 0 to 1. A null text counts as one empty paragraph. Texts are read
+    once; what follows works on their digests, a few hundred bytes a row.
     """
     names = [first, *others]
-    digested = versions.withColumns({f"_digests_{c}": paragraph_digests(F.col(c)) for c in names})
-    sketched = digested.withColumns({f"_cells_{c}": sketch(F.col(f"_digests_{c}"), FINGERPRINT_CELLS) for c in names})
-    near = {
-        f"near_{c}": likeness(F.col(f"_digests_{first}"), F.col(f"_digests_{c}"), F.col(f"_cells_{first}"), F.col(f"_cells_{c}")) for c in others
-    }
-    compared = sketched.withColumns({f"fingerprint_{c}": printed(F.col(f"_cells_{c}")) for c in names} | near)
-    return compared.drop(*[f"_{kind}_{c}" for kind in ("digests", "cells") for c in names])
+    digests = {f"_digests_{c}": paragraph_digests(F.col(c)) for c in names}
+    # Stored, so that the numbers that tie a row's cells together never change.
+    rows = checkpoint(versions.withColumns(digests).drop(*names).withColumn(_ROW, F.monotonically_increasing_id()))
+    sets = [F.struct(F.lit(c).alias("version"), F.col(f"_digests_{first}").alias("a"), F.col(f"_digests_{c}").alias("b")) for c in names]
+    pairs = rows.repartition(_ROW).select(_ROW, F.inline(F.array(*sets)))
+
+    found = _sketches(pairs).withColumn("differ", F.lit(None).cast("long"))
+    left, attempt = pairs.where(F.col("version") != first), 0
+    while True:
+        result = checkpoint(_differences(left, attempt))
+        found = found.unionByName(result.where("differ IS NOT NULL"), allowMissingColumns=True)
+        stuck = result.where("differ IS NULL").select(_ROW, "version")
+        if stuck.isEmpty():
+            break
+        left, attempt = left.join(stuck, [_ROW, "version"], "left_semi"), attempt + 1
+
+    def of(column: str, version: str) -> Column:
+        return F.max(F.when(F.col("version") == version, F.col(column)))
+
+    wide = found.groupBy(_ROW).agg(*[of("fingerprint", c).alias(f"fingerprint_{c}") for c in names], *[of("differ", c).alias(f"_differ_{c}") for c in others])
+
+    def near(c: str) -> Column:
+        total = F.size(f"_digests_{first}") + F.size(f"_digests_{c}")
+        differ = F.coalesce(F.col(f"_differ_{c}"), F.lit(0))  # of equal sets no cell is left
+        return (total - differ) / (total + differ)
+
+    return rows.join(wide, _ROW).withColumns({f"near_{c}": near(c) for c in others}).drop(_ROW, *digests, *[f"_differ_{c}" for c in others])

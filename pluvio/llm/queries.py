@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.contamination import contamination
-from pluvio.llm.fingerprints import compare_versions, with_next_text
 from pluvio.llm.language import fit_language_model
 from pluvio.llm.license_scan import license_scan
 from pluvio.llm.near_copies import near_copy_groups
@@ -87,23 +86,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited version, whose second half comes from the next document."""
-    pairs = with_next_text(read_table(spark, data_dir, "documents"))
-    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half))
-    compared = compare_versions(pairs.withColumn("edited", edited), "text", ["edited", "next_text"])
-    return compared.select(
-        "doc_id",
-        n.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("fingerprint_text").alias("fingerprint"),
-        F.col("fingerprint_edited").alias("edited_fingerprint"),
-        "near_edited",
-        F.col("near_next_text").alias("near_next"),
-    )
-
-
 def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of 35 or more words that stand more than once in the corpus."""
     return remove_repeated_words(read_table(spark, data_dir, "documents")).drop("kept_text")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.llm.contamination import contamination
-from pluvio.llm.fingerprints import compare_versions, with_next_text
+from pluvio.llm.fingerprints import compare_versions
 from pluvio.llm.language import fit_language_model
 from pluvio.llm.near_copies import near_copy_groups, signatures
 from pluvio.llm.packing import choose_cuts, pack_documents
@@ -151,7 +151,7 @@ def test_contamination_matches_a_scan_for_every_window(spark, docs, texts, nothi
     assert contamination(docs, table.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_fingerprints_tell_the_share_of_common_lines(spark, docs, texts, nothing):
+def test_fingerprints_tell_the_share_of_common_lines(spark):
     many = "\n".join(map(str, range(300)))
     pairs = [("a\nb", "a\nc"), (many, many + "\nx"), (many, "0\n1"), (None, ""), ("q", "q"), ("a\na\nb", "b\na")]
     table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, old string, new string")
@@ -159,9 +159,7 @@ def test_fingerprints_tell_the_share_of_common_lines(spark, docs, texts, nothing
         a, b = (set((t or "").split("\n")) for t in pairs[r.i])
         assert r.near_new == pytest.approx(len(a & b) / len(a | b))
         assert (a != b) or r.fingerprint_old == r.fingerprint_new
-    after = {r.doc_id: r.next_text for r in with_next_text(docs).collect()}
-    assert after == {i * 7 - 20: texts[i - 1] or "" for i in range(len(texts))}
-    assert with_next_text(nothing).count() == 0
+    assert compare_versions(table.limit(0), "old", ["new"]).count() == 0
 
 
 def test_fingerprints_keep_the_unchanged_half_of_a_long_line(spark):
