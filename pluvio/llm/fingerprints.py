@@ -26,8 +26,9 @@ FINGERPRINT_CELLS = 12
 CELLS_A_PARAGRAPH = 4  # in each third of a sketch that is subtracted; empty cells cost nothing
 LEAST_CELLS = 64
 PEEL_ROUNDS = 3
-LONG_LINE = 200  # characters; longer lines are several paragraphs
-PIECE_WORDS = 16  # words in a piece of a long line, on average
+PARTITION_ROWS = 4_000  # texts compared in one task: their cells take far more memory than their digests
+LONG_LINE = 400  # characters; longer lines are several paragraphs
+PIECE_WORDS = 32  # words in a piece of a long line, on average
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 _ROW, _FOUND = "_row", -1  # the cell number under which recovered digests are counted
 
@@ -136,11 +137,11 @@ def compare_versions(versions: DataFrame, first: str, others: list[str]) -> Data
     digests = {f"_digests_{c}": paragraph_digests(F.col(c)) for c in names}
     # Stored, so that the numbers that tie a row's cells together never change.
     rows = checkpoint(versions.withColumns(digests).drop(*names).withColumn(_ROW, F.monotonically_increasing_id()))
-    sets = [F.struct(F.lit(c).alias("version"), F.col(f"_digests_{first}").alias("a"), F.col(f"_digests_{c}").alias("b")) for c in names]
-    pairs = rows.repartition(_ROW).select(_ROW, F.inline(F.array(*sets)))
+    sets = [F.struct(F.lit(i).alias("version"), F.col(f"_digests_{first}").alias("a"), F.col(f"_digests_{c}").alias("b")) for i, c in enumerate(names)]
+    pairs = rows.repartition(1 + rows.count() // PARTITION_ROWS, _ROW).select(_ROW, F.inline(F.array(*sets)))
 
     found = _sketches(pairs).withColumn("differ", F.lit(None).cast("long"))
-    left, attempt = pairs.where(F.col("version") != first), 0
+    left, attempt = pairs.where(F.col("version") > 0), 0
     while True:
         result = checkpoint(_differences(left, attempt))
         found = found.unionByName(result.where("differ IS NOT NULL"), allowMissingColumns=True)
@@ -149,8 +150,8 @@ def compare_versions(versions: DataFrame, first: str, others: list[str]) -> Data
             break
         left, attempt = left.join(stuck, [_ROW, "version"], "left_semi"), attempt + 1
 
-    def of(column: str, version: str) -> Column:
-        return F.max(F.when(F.col("version") == version, F.col(column)))
+    def of(column: str, name: str) -> Column:
+        return F.max(F.when(F.col("version") == names.index(name), F.col(column)))
 
     wide = found.groupBy(_ROW).agg(*[of("fingerprint", c).alias(f"fingerprint_{c}") for c in names], *[of("differ", c).alias(f"_differ_{c}") for c in others])
 
