@@ -164,9 +164,9 @@ def test_fingerprints_tell_the_share_of_common_lines(spark):
 
 def test_fingerprints_keep_the_unchanged_half_of_a_long_line(spark):
     rng = random.Random(6)
-    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(400))
+    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(2000))
     old, other = line(), line()
-    table = spark.createDataFrame([(old, old[:1200] + other[1200:], other)], "old string, new string, other string")
+    table = spark.createDataFrame([(old, old[:6000] + other[6000:], other)], "old string, new string, other string")
     (row,) = compare_versions(table, "old", ["new", "other"]).collect()
     assert 0.2 < row.near_new < 0.5 and row.near_other < 0.05
 
