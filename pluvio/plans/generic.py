@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.encoding import nan_to_null
-from pluvio.operators.levels import fill_levels_long
+from pluvio.operators.levels import fill_levels_long, selected_medians
 from pluvio.operators.series import attach_next, nulls_last_key
 from pluvio.sources.tables import read_table
 
@@ -35,14 +35,14 @@ def _orders_with_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_price_median_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median order price by customer and month, by month, and overall."""
+    """Median order price by customer and month, by month, and overall.
+
+    Nearly every order has a price of its own, so the medians are selected
+    instead of held in a map of distinct prices.
+    """
     orders = _orders_with_month(spark, data_dir)
-    long = fill_levels_long(
-        orders, "o_custkey", "order_month", {"price": "o_totalprice"}, {}, check_global=False
-    )
-    return _rename_levels(long).select(
-        "level", "o_custkey", F.col("order_month").cast("int"), F.col("num_value").alias("median_price")
-    ).where(_keyed_ok())
+    levels = selected_medians(orders, "o_custkey", "order_month", "o_totalprice", ("customer_month", "month", "global"))
+    return levels.select("level", "o_custkey", F.col("order_month").cast("int"), F.col("median").alias("median_price"))
 
 
 def orders_priority_mode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
