@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from pluvio.llm.text_arrays import mix, text_slices
 BUCKETS = 1 << 13
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,7 +81,7 @@ class LanguageModel:
                     for i in range(len(langs)):
                         sums = np.concatenate([[0.0], np.cumsum(logs[i][bucket])])
                         total[:, i] += sums[ends[1:]] - sums[ends[:-1]]
-                lettered = [bool(_LETTER.search(t or "")) for t in texts.slice(row, n).to_pylist()]
+                lettered = [any(map(str.isalpha, t or "")) for t in texts.slice(row, n).to_pylist()]
                 if langs:
                     chance = np.exp(total - total.max(axis=1, keepdims=True))
                     best, score = chance.argmax(axis=1), 1 / chance.sum(axis=1)

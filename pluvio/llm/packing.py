@@ -32,6 +32,9 @@ _ROW = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, s
 # How a text is split before its parts are encoded: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+# A token that the tokenizer takes whole wherever its text stands. It is in no rank file.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
@@ -40,9 +43,10 @@ def _tokenizer(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    ends = np.zeros(max(ranks.values()) + 1, bool)
+    ends = np.zeros(max(*ranks.values(), *END_OF_TEXT.values()) + 1, bool)
     ends[[i for token, i in ranks.items() if token[-1:] in b".!?\n"]] = True
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ends
+    ends[list(END_OF_TEXT.values())] = True
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT), ends
 
 
 def encode(texts: list[str | None], path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +54,7 @@ def encode(texts: list[str | None], path: str) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, _ = _tokenizer(path)
     ids, ends = array("I"), [0]
     for text in texts:
-        ids.extend(tokenizer.encode_ordinary(text or ""))
+        ids.extend(tokenizer.encode(text or "", allowed_special="all"))
         ids.append(0)
         ends.append(len(ids))
     return np.frombuffer(ids, np.uint32), np.array(ends)

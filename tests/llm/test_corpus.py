@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -15,8 +16,8 @@ from pluvio.llm.contamination import contamination
 from pluvio.llm.fingerprints import compare_versions
 from pluvio.llm.language import fit_language_model
 from pluvio.llm.near_copies import near_copy_groups, signatures
-from pluvio.llm.packing import choose_cuts, pack_documents
-from pluvio.llm.personal_data import personal_data, redact
+from pluvio.llm.packing import choose_cuts, encode, pack_documents
+from pluvio.llm.personal_data import _is_exact, personal_data, propose, redact
 from pluvio.llm.quality import estimate_labellers, fit_quality_model
 from pluvio.llm.repeated_bytes import remove_repeated_bytes
 from pluvio.llm.repeated_words import remove_repeated_words
@@ -176,7 +177,7 @@ def test_language_is_found_on_texts_not_learned_from(spark, nothing):
     made = [("ab", "abcabd"), ("xy", "xyzxyw")]  # two made-up languages with letters of their own
     rows = [(lang, " ".join("".join(rng.choices(letters, k=4)) for _ in range(20))) for lang, letters in made for _ in range(40)]
     model = fit_language_model(spark.createDataFrame([*rows, (None, "abc"), ("ab", None)], "lang string, text string"))
-    asked = spark.createDataFrame([("abba",), ("xyyx zw",), (None,), ("12 3",)], "text string")
+    asked = spark.createDataFrame([("abba",), ("xyyx zw",), (None,), ("12 3 ½ ² ①",)], "text string")
     assert [r[0] for r in asked.select(model.predict(F.col("text"))["lang"]).collect()] == ["ab", "xy", "und", "und"]
     unlearned = fit_language_model(nothing.withColumn("lang", F.lit("ab")))
     assert asked.select(unlearned.predict(F.col("text"))["lang"]).distinct().collect()[0][0] == "und"
@@ -194,6 +195,26 @@ def test_personal_data_in_exact_formats(spark, nothing):
     assert personal_data(nothing).count() == 0
 
 
+def test_exact_formats_equal_their_patterns_and_long_runs_take_no_time():
+    """Made-up strings of the formats' own characters, against the formats as plain patterns."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rng = random.Random(2)
+    for letters in ("a1.@", "a.@_-%", "12.", "1. +-", "0123456789 -+"):
+        for _ in range(1500):
+            text = "".join(rng.choices(letters, k=rng.randint(0, 40)))
+            plain = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if _is_exact(k, m.group())]
+            assert [s[:3] for s in propose(text) if s[3]] == plain, text
+    started = time.monotonic()
+    for run in ("1" * 1_000_000, "a" * 1_000_000, "a@" * 300_000, "1." * 300_000, "+1" * 300_000, "555 010 9999, " * 20_000, "1.1.1.1 555 010 9999, " * 20_000):
+        assert list(propose(run)) is not None
+    assert time.monotonic() - started < 60
+
+
 def test_personal_data_in_loose_forms(spark):
     # Invented addresses and numbers.
     rng = random.Random(4)
@@ -266,3 +287,14 @@ def test_archives_round_trip(spark, tmp_path):
             assert b"".join(bytes(c.data) for c in parts[i]).decode() == (html or "")
             assert parts[i][-1].digest_so_far == parts[i][-1].payload_digest
     assert len(parts[1]) > 2
+
+
+def test_packed_ids_are_those_of_the_json_tokenizer():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "<|endoftext|", "It's 12 o'clock\n\n  é½ 漢字!  ", "", None]
+    ids, ends = encode(texts, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    expected = [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
