@@ -9,8 +9,8 @@ micro-batch is scored and written by ``foreachBatch`` into its own folder
 replaces its earlier partial output instead of adding to it. Together with
 the checkpointed offsets this gives every request exactly one output row.
 
-For very large id sets, point ``spark.sql.streaming.stateStore.providerClass``
-at the RocksDB provider so that the dedup state lives on local disk.
+The ids lie in a RocksDB state store, on the executors' disks and not in their
+heaps, so their number is not bounded by memory.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio import weather
 from pluvio.model import RainModel
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 STREAM_COLUMNS = ["request_id", "received_at", "Date", "Location"]
 
 
@@ -51,7 +54,15 @@ def start_scoring_stream(
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # The query keeps the settings that it starts with; other queries of the session keep theirs.
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def read_stream_output(spark: SparkSession, output_path: str) -> DataFrame:

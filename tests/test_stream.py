@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ def test_stream_scores_each_request_once_across_restarts(spark, small_dir, tmp_p
 
     start_scoring_stream(spark, glob_src, model, out, ckpt).awaitTermination()
     n_first = read_stream_output(spark, out).count()
+    # The ids lie in RocksDB snapshots, also after a restart.
+    assert glob.glob(f"{ckpt}/state/0/*/*.zip") or glob.glob(f"{ckpt}/state/0/*/*.changelog")
     start_scoring_stream(spark, glob_src, model, out, ckpt).awaitTermination()
     assert read_stream_output(spark, out).count() == n_first
 
