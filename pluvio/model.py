@@ -21,7 +21,7 @@ from pluvio import weather
 from pluvio.functions.encoding import iso_month, round_half_even
 from pluvio.operators.features import encoded_feature_columns, standardised
 from pluvio.operators.impute import FillColumn, apply_fill
-from pluvio.operators.mlp import Layers, layers_from_rows, layers_to_rows, with_predictions
+from pluvio.operators.mlp import Layers, layer_sizes, layers_from_rows, layers_to_rows, with_predictions
 from pluvio.sources.tables import read_table
 
 FEATURE_PREFIX = "_f"
@@ -212,6 +212,7 @@ class RainModel:
                 {"position": i, "feature": n, "mean": m, "scale": s}
                 for i, (n, m, s) in enumerate(zip(self.feature_names, self.means, self.scales))
             ],
+            "layer_sizes": {"regressor": layer_sizes(self.amount_net), "classifier": layer_sizes(self.rain_net)},
             "trained_at": str(self.trained_at) if self.trained_at is not None else None,
         }
         weights = weights_frame(spark, self.version, self.amount_net, self.rain_net)
@@ -229,7 +230,7 @@ class RainModel:
         version = meta["model_version"]
         weights = spark.read.parquet(os.path.join(path, "weights")).collect()
         nets = {
-            net: layers_from_rows([r for r in weights if r["network"] == net], weather.LAYER_SIZES)
+            net: layers_from_rows([r for r in weights if r["network"] == net], meta.get("layer_sizes", {}).get(net, weather.LAYER_SIZES))
             for net in ("regressor", "classifier")
         }
         fill = spark.read.parquet(os.path.join(path, "fill_state")).drop("model_version")

@@ -62,6 +62,11 @@ def layers_from_rows(rows: Sequence, sizes: Sequence[int]) -> Layers:
     return layers
 
 
+def layer_sizes(layers: Layers) -> list[int]:
+    """The number of inputs and of each layer's outputs."""
+    return [layers[0][0].shape[0], *[w.shape[1] for w, _ in layers]]
+
+
 def layers_to_rows(layers: Layers) -> list[tuple[int, int, int | None, float]]:
     """Weight rows (layer, out_unit, in_unit, weight), biases with in_unit None."""
     out = []

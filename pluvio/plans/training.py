@@ -199,11 +199,15 @@ def train_amount_network(data: TrainingData, cfg: TrainConfig | None = None, kee
     return train_network(fit, "features", "amount", cfg, keep_snapshots=keep_snapshots)
 
 
+def balanced_fit_rows(data: TrainingData) -> DataFrame:
+    """The fit rows with synthetic ones up to equal class counts, each with a row_id."""
+    balanced = smote_balance(data.rows.where(F.col("split") == SPLIT_FIT))
+    return checkpoint(balanced.withColumn("row_id", F.xxhash64(F.col("row_id"), F.col("features"))))
+
+
 def train_rain_network(data: TrainingData, cfg: TrainConfig | None = None, keep_snapshots: bool = False) -> tuple[TrainResult, int]:
     cfg = replace(cfg or TrainConfig(), output=OUTPUT_SIGMOID)
-    fit = data.rows.where(F.col("split") == SPLIT_FIT)
-    balanced = smote_balance(fit)
-    balanced = checkpoint(balanced.withColumn("row_id", F.xxhash64(F.col("row_id"), F.col("features"))))
+    balanced = balanced_fit_rows(data)
     n_balanced = balanced.count()
     return train_network(balanced, "features", "label", cfg, keep_snapshots=keep_snapshots), n_balanced
 
