@@ -298,3 +298,8 @@ def test_packed_ids_are_those_of_the_json_tokenizer():
     ids, ends = encode(texts, os.path.join(folder, "byte_bpe_50k.tiktoken"))
     expected = [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
+
+
+def test_archives_of_no_pages_hold_no_records(spark, tmp_path):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert read_archives(write_archives(none, str(tmp_path)), str(tmp_path)).count() == 0
