@@ -35,11 +35,13 @@ def _shingle_rows(words: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def _prefix_hits(docs: DataFrame, items: DataFrame, size: int, window: int) -> DataFrame:
-    """(doc_id, item_id, shift): where the rarest shingle of an item's window stands in a document.
+    """(doc_id, item_id, shift, starts): where the rarest shingle of an item's windows stands in a document.
 
     A window that occurs has all its shingles in the document, so its rarest
     one is a sufficient prefix. Rarity is counted over all documents. ``shift``
-    is the document position of the item's first word, by that alignment.
+    is the document position of the item's first word by that alignment, and
+    ``starts`` are the item positions of the windows to look for there. Of
+    windows that repeat within an item, only the first is looked for.
     """
     listed = _shingle_rows(items, "item_id", size)
     tokens = broadcast_if_small(listed.select("token").distinct(), BROADCAST_NARROW_ROW_LIMIT)
@@ -50,17 +52,23 @@ def _prefix_hits(docs: DataFrame, items: DataFrame, size: int, window: int) -> D
     )
     by_rarity = F.transform("grams", lambda g: F.struct(g["n"].alias("n"), g["position"].alias("position"), g["token"].alias("token")))
     span = F.least(F.lit(window - size + 1), F.size("grams"))
-    rarest = F.transform(F.sequence(F.lit(1), F.size("grams") - span + 1), lambda s: F.array_min(F.slice(F.col("ranked"), s, span)))
+
+    def described(s: Column) -> Column:
+        """The window at the s-th shingle: its content as a hash, its start, and its rarest shingle."""
+        grams = F.slice(F.col("ranked"), s, span)
+        return F.struct(F.xxhash64(F.transform(grams, lambda g: g["token"])).alias("content"), (s - 1).alias("start"), F.array_min(grams).alias("rarest"))
+
     prefixes = (
         ranked.withColumn("ranked", by_rarity)
-        .select("item_id", F.explode(F.array_distinct(rarest)).alias("p"))
-        .where("p.n > 0")
-        .select("item_id", F.col("p.position").alias("at"), F.col("p.token").alias("token"))
+        .select("item_id", F.explode(F.transform(F.sequence(F.lit(1), F.size("grams") - span + 1), described)).alias("w"))
+        .where("w.rarest.n > 0")
+        .groupBy("item_id", "w.content")
+        .agg(F.min(F.struct("w.start", "w.rarest")).alias("w"))
+        .groupBy("item_id", F.col("w.rarest.position").alias("at"), F.col("w.rarest.token").alias("token"))
+        .agg(F.collect_list("w.start").alias("starts"))
     )
-    return (
-        found.join(broadcast_if_small(prefixes, BROADCAST_NARROW_ROW_LIMIT), "token")
-        .select("doc_id", "item_id", (F.col("position") - F.col("at")).alias("shift"))
-        .distinct()
+    return found.join(broadcast_if_small(prefixes, BROADCAST_NARROW_ROW_LIMIT), "token").select(
+        "doc_id", "item_id", (F.col("position") - F.col("at")).alias("shift"), "starts"
     )
 
 
@@ -73,6 +81,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: in
     at least one in ``share`` of its words. Null texts have no words, and an
     item without words occurs nowhere. Rows of ``items`` that repeat an id
     count as one item. The digest covers the sorted ids, joined by commas.
+    Time and memory grow with a document's length, also where it repeats one
+    word throughout.
     """
     numbered = checkpoint(
         items.select(F.col("item_id").cast("string").alias("name"), plain_words(F.col("text")).alias("words"))
@@ -87,28 +97,46 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: in
         hits = _prefix_hits(docs, of_size, size, window)
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, shift int")
+        found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, shift int, starts array<int>")
     candidates = (
-        found.join(broadcast_if_small(numbered, BROADCAST_ROW_LIMIT), "item_id")
+        found.groupBy("doc_id", "item_id", "starts")
+        .agg(F.collect_list("shift").alias("shifts"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.collect_list(F.struct("starts", "shifts")).alias("places"))
+        .join(broadcast_if_small(numbered, BROADCAST_ROW_LIMIT), "item_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("name", "shift", F.col("words").alias("item"))).alias("candidates"))
+        .agg(F.collect_list(F.struct("name", "places", F.col("words").alias("item"))).alias("candidates"))
     )
 
     def occurrences(c: Column) -> Column:
-        """Document positions of the words inside windows of one aligned item."""
+        """(start, end) in the document of each window of an item that stands where it was looked for."""
         size = F.least(F.lit(window), F.size(c["item"]))
 
-        def same(s: Column) -> Column:
-            there = F.slice(F.col("words"), F.greatest(c["shift"] + s + 1, F.lit(1)), size)
-            return (c["shift"] + s >= 0) & (there == F.slice(c["item"], s + 1, size))
+        def same(shift: Column, s: Column) -> Column:
+            there = F.slice(F.col("words"), F.greatest(shift + s + 1, F.lit(1)), size)
+            return (shift + s >= 0) & (there == F.slice(c["item"], s + 1, size))
+
+        def matching(place: Column, s: Column) -> Column:
+            shifts = F.filter(place["shifts"], lambda shift: same(shift, s))
+            return F.transform(shifts, lambda shift: F.struct((shift + s).alias("start"), (shift + s + size).alias("end")))
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(c["item"]) - size), same)
-        return F.flatten(F.transform(starts, lambda s: F.sequence(c["shift"] + s, c["shift"] + s + size - 1)))
+        return F.flatten(F.transform(c["places"], lambda place: F.flatten(F.transform(place["starts"], lambda s: matching(place, s)))))
 
     checked = F.filter(
         F.transform(F.coalesce("candidates", F.array()), lambda c: F.struct(c["name"].alias("name"), occurrences(c).alias("at"))),
         lambda h: F.size(h["at"]) > 0,
     )
+    # Ranges by start: each adds the words beyond those that earlier ones reach.
+    nothing = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("words"))
+    n_hit = F.aggregate(
+        F.sort_array(F.flatten("hits.at")),
+        nothing,
+        lambda so_far, r: F.struct(
+            F.greatest(so_far["reach"], r["end"]).alias("reach"),
+            (so_far["words"] + F.greatest(r["end"] - F.greatest(so_far["reach"], r["start"]), F.lit(0))).alias("words"),
+        ),
+        lambda total: total["words"],
+    )
     return (
         docs.select("doc_id", "text")
         .join(candidates, "doc_id", "left")
@@ -117,7 +145,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: in
         .select(
             "doc_id",
             "n_words",
-            F.coalesce(F.size(F.array_distinct(F.flatten("hits.at"))), F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce(n_hit, F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce(F.array_sort(F.array_distinct("hits.name")), F.array().cast("array<string>")).alias("item_ids"),
         )
         .select(

@@ -152,6 +152,13 @@ def test_contamination_matches_a_scan_for_every_window(spark, docs, texts, nothi
     assert contamination(docs, table.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_of_a_text_that_repeats_one_word(spark):
+    table = spark.createDataFrame([(1, "na " * 1_000_000), (2, "na " * 12), (3, "ba " + "na " * 13 + "ba")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "na " * 200), (8, "na " * 20 + "ba " + "na " * 20)], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in contamination(table, items).collect()}
+    assert found == {1: (1_000_000, 1_000_000, ["7", "8"]), 2: (12, 0, []), 3: (15, 15, ["7", "8"])}
+
+
 def test_fingerprints_tell_the_share_of_common_lines(spark):
     many = "\n".join(map(str, range(300)))
     pairs = [("a\nb", "a\nc"), (many, many + "\nx"), (many, "0\n1"), (None, ""), ("q", "q"), ("a\na\nb", "b\na")]
