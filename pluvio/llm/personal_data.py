@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pluvio.session import checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_CANDIDATES = 20_000  # examples that train and calibrate the trees: a fixed number, whatever the size of the corpus
 MIN_PRECISION = 0.98
 
 # Each looks at a character a fixed number of times, however long a run of letters or digits is.
@@ -192,26 +191,31 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _selected(found: DataFrame, sample: int, min_precision: float) -> DataFrame:
+def _selected(found: DataFrame, min_precision: float) -> DataFrame:
     """The loose candidates that the trees accept.
 
     The examples (rows with ``personal``) are all in loose forms, so the trees
     cannot learn to tell exact formats from others. Documents are split by a
     hash: the trees learn on four fifths, and the rest sets the lowest
     threshold at which the share of personal examples reaches the precision.
+    All examples of the corpus take part; equal ones are one row with their
+    number as its weight.
     """
-    drawn = checkpoint(
-        found.where("personal is not null").orderBy(F.xxhash64("doc_id", "start", "kind"), "features").limit(sample)
-        .select(array_to_vector("features").alias("features"), F.col("personal").cast("double").alias("label"), (F.abs(F.xxhash64("doc_id")) % 5 == 0).alias("held"))
+    examples = found.where("personal is not null").select(
+        "features", F.col("personal").cast("double").alias("label"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held")
     )
-    classes = {(r["label"], r["held"]) for r in drawn.select("label", "held").distinct().collect()}
+    counted = examples.groupBy("features", "label", "held").agg(F.count("*").cast("double").alias("weight"))
+    # In a fixed order, so that equal corpora give equal trees however they are partitioned.
+    counted = checkpoint(counted.orderBy("features", "label", "held").withColumn("features", array_to_vector("features")))
+    classes = {(r["label"], r["held"]) for r in counted.select("label", "held").distinct().collect()}
     loose = found.where("not exact and personal is null")
     if len(classes) < 4:
         return loose.limit(0)
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=7).fit(drawn.where("not held"))
+    model = GBTClassifier(maxIter=12, maxDepth=3, seed=7, weightCol="weight").fit(counted.where("not held"))
     chance = vector_to_array("probability")[1]
-    held = model.transform(drawn.where("held")).select(F.floor(chance * 100).alias("p"), "label").groupBy("p").agg(F.count("*").alias("n"), F.sum("label").alias("right"))
-    threshold, n, right = 1.01, 0, 0.0
+    held = model.transform(counted.where("held")).select(F.floor(chance * 100).alias("p"), "label", "weight")
+    held = held.groupBy("p").agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right"))
+    threshold, n, right = 1.01, 0.0, 0.0
     for row in held.orderBy(F.desc("p")).collect():  # at most 101 rows
         n, right = n + row["n"], right + row["right"]
         if right < min_precision * n:
@@ -221,7 +225,7 @@ def _selected(found: DataFrame, sample: int, min_precision: float) -> DataFrame:
     return judged.where(chance >= threshold).select(*found.columns[:-1], vector_to_array("features").alias("features"))
 
 
-def personal_data(docs: DataFrame, sample: int = SAMPLE_CANDIDATES, min_precision: float = MIN_PRECISION) -> DataFrame:
+def personal_data(docs: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
     """One row per document that holds personal data: doc_id, spans (kind, start, end, exact; by kind, then start).
 
     ``docs`` needs doc_id (unique, not null) and text; other columns are not
@@ -232,7 +236,7 @@ def personal_data(docs: DataFrame, sample: int = SAMPLE_CANDIDATES, min_precisio
     found = checkpoint(docs.select("doc_id", "text").mapInArrow(_candidates, _ROW))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("order")
     return (
-        found.where("exact").unionByName(_selected(found, sample, min_precision))
+        found.where("exact").unionByName(_selected(found, min_precision))
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct(order, "start", "end", "kind", "exact"))).alias("spans"))
     )
