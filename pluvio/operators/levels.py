@@ -13,7 +13,7 @@ with a fixed-size sketch per group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,18 @@ LEVEL_PERIOD = "month"
 LEVEL_GLOBAL = "global"
 
 
+def fill_values(numeric: Mapping[str, Column | str], categorical: Mapping[str, Column | str], approx_accuracy: int | None = None) -> list[Column]:
+    """The aggregates of a fill level: medians (NaN counts as missing), then modes (ties to the smallest text)."""
+    aggs = []
+    for name, c in numeric.items():
+        v = nan_to_null(F.col(c) if isinstance(c, str) else c)
+        agg = F.median(v) if approx_accuracy is None else F.percentile_approx(v, 0.5, approx_accuracy)
+        aggs.append(agg.cast("double").alias(name))
+    for name, c in categorical.items():
+        aggs.append(F.mode(F.col(c) if isinstance(c, str) else c, deterministic=True).alias(name))
+    return aggs
+
+
 def fill_levels_wide(
     df: DataFrame,
     key: str,
@@ -34,25 +46,16 @@ def fill_levels_wide(
     categorical: Mapping[str, Column | str],
     approx_accuracy: int | None = None,
     level_names: tuple[str, str, str] = (LEVEL_KEY_PERIOD, LEVEL_PERIOD, LEVEL_GLOBAL),
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group of the three levels: ``level``, key, period and one column per output name.
 
     numeric: output name -> column whose median is taken (NaN counts as missing).
     categorical: output name -> column whose mode is taken (ties to the smallest text).
     Groups with a null period are dropped at the two keyed levels; the overall
-    level covers every row. With ``within``, each combination of these columns
-    has levels of its own.
+    level covers every row.
     """
-    aggs = []
-    for name, c in numeric.items():
-        v = nan_to_null(F.col(c) if isinstance(c, str) else c)
-        agg = F.median(v) if approx_accuracy is None else F.percentile_approx(v, 0.5, approx_accuracy)
-        aggs.append(agg.cast("double").alias(name))
-    for name, c in categorical.items():
-        aggs.append(F.mode(F.col(c) if isinstance(c, str) else c, deterministic=True).alias(name))
     gid = F.grouping_id().alias("_gid")
-    wide = df.groupingSets([[*within, key, period], [*within, period], [*within]], *within, key, period).agg(gid, *aggs)
+    wide = df.groupingSets([[key, period], [period], []], key, period).agg(gid, *fill_values(numeric, categorical, approx_accuracy))
     lk, lp, lg = level_names
     level = (
         F.when(F.col("_gid") == 0, F.lit(lk))

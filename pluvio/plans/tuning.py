@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pluvio import weather
 from pluvio.model import RainModel, request_fill_columns
 from pluvio.operators import metrics
-from pluvio.operators.levels import LEVEL_GLOBAL, LEVEL_KEY_PERIOD, LEVEL_PERIOD, fill_levels_wide
+from pluvio.operators.levels import LEVEL_GLOBAL, LEVEL_KEY_PERIOD, LEVEL_PERIOD, fill_values
 from pluvio.operators.mlp import OUTPUT_RELU, OUTPUT_SIGMOID, network_column
 from pluvio.operators.train import TrainConfig, train_network
 from pluvio.plans.history import prepare_all_station_rows, prepare_training_rows
@@ -93,31 +93,38 @@ def tune_rain_networks(spark: SparkSession, data_dir: str, base: TrainConfig | N
     return tune(training_data(prepare_training_rows(spark, data_dir)), "tuned-six-stations", weather.STATIONS, base)
 
 
+def fitted_without_each_year(rows: DataFrame, years: list, keys: list[str]) -> DataFrame:
+    """Medians ``v0``, ``v1``, ... and modes of the fill columns by ``keys`` and ``year``, each from the rows of all other years.
+
+    Stations have few rows a month, so theirs are brought together first and
+    only then counted towards each other year. By month or overall, many rows
+    share few values, which are counted before they are brought together.
+    """
+    others = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda y: y != F.col("year"))
+    columns = request_fill_columns()
+    values = fill_values(
+        {f"v{i}": c.column for i, c in enumerate(columns) if c.numeric}, {f"v{i}": c.column for i, c in enumerate(columns) if not c.numeric}
+    )
+    together = rows.repartition(*keys) if "Location" in keys else rows
+    return together.withColumn("year", F.explode(others)).groupBy("year", *keys).agg(*values)
+
+
 def fill_accuracy(prepared: DataFrame) -> DataFrame:
     """How close each fill level comes to cells that were measured, had it been fitted on other years only.
 
     One row per column and level: n (cells for which the level has a value),
     mean_abs_error for measurements and match_share for texts. Every row takes
-    part in the levels of all other years, so the work grows with rows times
-    years; all years are fitted in one aggregation.
+    part in the levels of all other years, so the comparisons grow with rows
+    times years, but each row is sent between tasks twice at most.
     """
     rows = checkpoint(prepared.withColumn("year", F.year("Date")))
     years = [r[0] for r in rows.select("year").distinct().orderBy("year").collect()]
-    others = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda y: y != F.col("year"))
     columns = request_fill_columns()
-    fitted = fill_levels_wide(
-        rows.withColumn("held", F.explode(others)),
-        "Location",
-        "Month",
-        {f"v{i}": c.column for i, c in enumerate(columns) if c.numeric},
-        {f"v{i}": c.column for i, c in enumerate(columns) if not c.numeric},
-        within=["held"],
-    )
-    fitted = checkpoint(fitted.withColumnRenamed("held", "year"))
-    levels = {LEVEL_KEY_PERIOD: ["year", "Location", "Month"], LEVEL_PERIOD: ["year", "Month"], LEVEL_GLOBAL: ["year"]}
+    levels = {LEVEL_KEY_PERIOD: ["Location", "Month"], LEVEL_PERIOD: ["Month"], LEVEL_GLOBAL: []}
+    fitted = {name: checkpoint(fitted_without_each_year(rows, years, keys)) for name, keys in levels.items()}
     for name, keys in levels.items():
-        values = fitted.where(F.col("level") == name).select(*keys, *[F.col(f"v{i}").alias(f"{name}{i}") for i in range(len(columns))])
-        rows = rows.join(broadcast_if_small(values, BROADCAST_ROW_LIMIT), keys, "left")
+        values = fitted[name].select("year", *keys, *[F.col(f"v{i}").alias(f"{name}{i}") for i in range(len(columns))])
+        rows = rows.join(broadcast_if_small(values, BROADCAST_ROW_LIMIT), ["year", *keys], "left")
 
     def cell(i: int, level: str) -> Column:
         given, value = F.col(columns[i].column), F.col(f"{level}{i}")

@@ -4,13 +4,14 @@ import os
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from pluvio import weather
 from pluvio.model import RainModel
 from pluvio.operators.train import TrainConfig
 from pluvio.plans.history import prepare_all_station_rows
 from pluvio.plans.scoring import requests
-from pluvio.plans.tuning import fill_accuracy, tune_rain_networks
+from pluvio.plans.tuning import fill_accuracy, fitted_without_each_year, tune_rain_networks
 from pluvio.session import output_dir
 
 
@@ -47,3 +48,10 @@ def test_the_lowest_validation_loss_is_chosen_and_saved(spark, data_root):
         assert all((r.test_loss is not None) == r.chosen for r in mine)
     model = RainModel.load(spark, output_dir(spark, "models/tuned-six-stations"))
     assert model.score(requests(spark, folder).limit(5)).select(weather.PRED_PROB).count() == 5
+
+
+def test_rows_are_sent_before_they_count_towards_each_other_year(spark, small_dir, capsys):
+    rows = prepare_all_station_rows(spark, small_dir).withColumn("year", F.year("Date"))
+    fitted_without_each_year(rows, list(range(2012, 2022)), ["Location", "Month"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
