@@ -6,7 +6,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from pluvio.llm import stages
+from pluvio.llm import personal_data, stages
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, row string, spans int, id string, kept_id int, count int"
 TO_TEXT = [s for _, s in corpus_pipeline.STAGES[:-1]]
@@ -72,3 +72,19 @@ def test_the_pipeline_packs_what_every_stage_keeps(spark, folder):
     for i in ids - {None}:
         own = [p for p in pieces if p.doc_id == i]
         assert sum(p.length for p in own) == own[0].doc_tokens
+
+
+def test_masking_learns_from_every_example(spark, folder, monkeypatch):
+    # Invented addresses.
+    docs = spark.createDataFrame([(i, f"write to u{i}.x@mail{i % 7}.example.com today") for i in range(12_000)], "doc_id long, text string")
+    learned = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, examples):
+            learned.append(examples.agg({"weight": "sum"}).first()[0])
+            return super().fit(examples)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    masked = stages.redact_personal_data(spark, docs, folder)
+    assert masked.where("text = 'write to [email] today'").count() == 12_000
+    assert learned[0] > 20_000
