@@ -99,7 +99,8 @@ def bind_lines(
         F.exists(wanted, lambda c: F.size(F.filter(names, lambda n: n == c)) > 1).alias("_repeated"),
     )
     hdr = broadcast_if_small(hdr, BROADCAST_HEADER_ROW_LIMIT)
-    cells = lines.join(hdr, on=file_col, how="left").withColumn("_fields", split_fields(F.col("line")))
+    # Exploded from an array of one, since filters on the cells would otherwise split the line again for every use of them.
+    cells = lines.join(hdr, on=file_col, how="left").withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
     fault = (
         F.when(F.col("_at").isNull(), "no_header")
         .when(F.array_contains("_at", 0), "missing_column")

@@ -97,3 +97,10 @@ def test_scored_csv_round_trip_keeps_values(spark, data_root):
     written = scoring.batch_score_requests(spark, odd).collect()
     direct = scoring.score_requests(spark, odd).collect()
     assert as_multiset(written) == as_multiset(direct)
+
+
+def test_a_csv_line_is_split_once(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("k,v\nx,1\n")
+    read_csv_files(spark, str(tmp_path), ["k", "v"], ["v"]).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("split(") == 1
