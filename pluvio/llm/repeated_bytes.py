@@ -15,19 +15,31 @@ GRAM_BYTES = 32
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Positions sorted by the ``depth`` or more symbols that start there, by doubling ranks."""
+    """Positions sorted by the ``depth`` or more symbols that start there, by doubling ranks.
+
+    Each round sorts only the positions that are still tied, and these keep to the places they hold.
+    """
     n, known = len(symbols), 7
     padded = np.concatenate([symbols, np.zeros(known, np.int64)])
-    start = np.zeros(n, np.int64)  # seven symbols of up to 256 fit one number
+    key = np.zeros(n, np.int64)  # seven symbols of up to 257 fit one number
     for i in range(known):
-        start = start * 257 + padded[i : i + n]
-    _, rank = np.unique(start, return_inverse=True)
-    while known < depth:
-        behind = np.zeros(n, np.int64)
-        behind[: max(n - known, 0)] = rank[known:] + 1
-        _, rank = np.unique(rank * (n + 1) + behind, return_inverse=True)
+        key = key * 258 + padded[i : i + n]
+    order = np.argsort(key)
+    rank = np.zeros(n + 1, np.int64)  # the last is that of the end, before all others
+    at, place, key = order, np.arange(n), key[order]
+    while True:
+        fresh = np.ones(len(at) + 1, bool)
+        fresh[1:-1] = key[1:] != key[:-1]
+        rank[at] = np.maximum.accumulate(np.where(fresh[:-1], place, 0)) + 1
+        if known >= depth:
+            return order
+        tied = ~(fresh[:-1] & fresh[1:])
+        at, place = at[tied], place[tied]
+        key = rank[at] * (n + 1) + rank[np.minimum(at + known, n)]
+        by = np.argsort(key)
+        at, key = at[by], key[by]
+        order[place] = at
         known *= 2
-    return np.argsort(rank, kind="stable")
 
 
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -38,25 +50,27 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, least: int) -> np.nd
     interval of strings one longer. Breadth first, the lengths increase, and
     the first interval to end at a place gives the length shared there. After
     ``least`` rounds, places that no interval has reached share at least that much.
+    The last symbol must be the smallest and stand nowhere else.
     """
     n = len(order)
-    before = symbols[order - 1].astype(np.int64)  # the transform; the text is read as a ring
+    before = symbols[order - 1].astype(np.uint16)  # the transform; the text is read as a ring
     step = np.empty(n, np.int64)  # where each place goes when its symbol is put in front
     step[np.argsort(before, kind="stable")] = np.arange(n)
+    first, source = symbols[order], np.empty(n, np.int64)
     known = np.zeros(n + 1, bool)
     low, high = np.array([0]), np.array([n])
     for _ in range(least):
         sizes = high - low
         owner = np.repeat(np.arange(len(low)), sizes)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[owner]
-        by = np.argsort(owner * 512 + before[place], kind="stable")
-        group, target = (owner * 512 + before[place])[by], step[place[by]]
-        edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, int)
-        low, high = target[edge], target[np.append(edge[1:], len(group)) - 1] + 1
-        _, first = np.unique(high, return_index=True)
-        fresh = first[~known[high[first]]]
-        known[high[fresh]] = True
+        target = step[np.arange(len(owner)) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
+        source[target] = owner
+        target.sort()  # the places that one interval reaches by one symbol now stand together
+        owner, symbol = source[target], first[target]
+        edge = np.flatnonzero((owner[1:] != owner[:-1]) | (symbol[1:] != symbol[:-1]))
+        low, high = target[np.append(0, edge + 1)], target[np.append(edge, len(target) - 1)] + 1
+        fresh = ~known[high]
         low, high = low[fresh], high[fresh]
+        known[high] = True
         if not len(low):
             break
     known[0] = True
@@ -66,17 +80,23 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, least: int) -> np.nd
 def _resolver(window: int):
     def resolve(table: pa.Table) -> pa.Table:
         """String the shard's pieces together, and find windows with an earlier equal."""
-        sizes = np.array([len(c.as_buffer()) for c in table.column("content")])
-        ends = np.cumsum(sizes + 1)
-        symbols = np.zeros(int(ends[-1]), np.int64)  # 0 ends a piece; bytes are 1 to 256
-        for end, size, content in zip(ends.tolist(), sizes.tolist(), table.column("content"), strict=True):
-            symbols[end - 1 - size : end - 1] = np.frombuffer(content.as_buffer(), np.uint8).astype(np.int64) + 1
+        contents = [np.frombuffer(c.as_buffer(), np.uint8) for c in table.column("content")]
+        sizes = np.array([len(c) for c in contents])
+        ends = np.cumsum(sizes + 1) - 1
+        piece = np.repeat(np.arange(len(sizes)), sizes + 1)
+        symbols = np.ones(len(piece), np.int64)  # 1 ends a piece, 0 the last one; bytes are 2 to 257
+        inside = np.ones(len(piece), bool)
+        inside[ends] = False
+        symbols[inside] = np.concatenate(contents).astype(np.int64) + 2
+        symbols[-1] = 0
         order = suffix_order(symbols, window + 1)
         same = np.cumsum(common_prefixes(symbols, order, window))
-        owner = np.searchsorted(ends, order, "right")
-        start = order - (ends - sizes - 1)[owner]
-        whole = start <= sizes[owner] - window
-        same, owner, start = same[whole], owner[whole], start[whole]
+        whole = ends[piece[order]] - order >= window
+        order, same = order[whole], same[whole]
+        equal = np.concatenate([[False], same[1:] == same[:-1], [False]])
+        order, same = order[equal[:-1] | equal[1:]], same[equal[:-1] | equal[1:]]
+        owner = piece[order]
+        start = order - (ends - sizes)[owner]
         by = np.lexsort((table.column("start").to_numpy()[owner] + start, table.column("doc_id").to_numpy()[owner], same))
         later = by[1:][same[by[1:]] == same[by[:-1]]]
         return window_rows(table, owner[later], start[later])

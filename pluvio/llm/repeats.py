@@ -24,6 +24,7 @@ from pluvio.llm.text_arrays import BYTE_CODES, Rolling, Words, text_slices
 from pluvio.session import BROADCAST_NARROW_ROW_LIMIT, work_dir
 
 POSITION_BITS = 24
+SLICE_BYTES = 1 << 16  # texts hashed together: their arrays stay in a processor's cache
 SHARD_PIECES = 4_000  # pieces compared together
 ANCHOR_PIECES = 1_000  # an anchor with more different pieces is settled window by window
 
@@ -58,19 +59,24 @@ def find_pieces(codes: np.ndarray, offsets: np.ndarray, unit: Unit) -> tuple[np.
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     least = np.minimum(least[:windows], least[span - size : span - size + windows])
-    anchor = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    whole = np.repeat(offsets[1:], np.diff(offsets))[:windows] - np.arange(windows) >= unit.window
+    # Pieces begin where the anchor changes and where texts do, and end with a text's last whole window.
     fresh = np.ones(windows + 1, bool)
-    fresh[1:-1] = (anchor[1:] != anchor[:-1]) | ~whole[:-1] | ~whole[1:]
-    first, last = np.flatnonzero(fresh[:-1] & whole), np.flatnonzero(fresh[1:] & whole)
+    np.not_equal(least[1:], least[:-1], out=fresh[1:-1])
+    for edges in (offsets[:-1], offsets[1:] - unit.window + 1):
+        fresh[edges[(edges >= 0) & (edges <= windows)]] = True
+    edges = np.flatnonzero(fresh)
+    first, last = edges[:-1], edges[1:] - 1
     text = np.searchsorted(offsets, first, "right") - 1
-    return text, first - offsets[text], last - first + 1, grams[anchor[first]], rolling.stretch(first, last + unit.window)
+    whole = first + unit.window <= offsets[text + 1]
+    text, first, last = text[whole], first[whole], last[whole]
+    anchor = (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return text, first - offsets[text], last - first + 1, grams[anchor], rolling.stretch(first, last + unit.window)
 
 
 def _pieces(unit: Unit, with_place: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 text, start, n, anchor, key = find_pieces(*unit.codes(data, offsets), unit)
                 columns = [pa.array(anchor.view(np.int64))]
                 if with_place:
@@ -109,9 +115,11 @@ def _contents(unit: Unit):
         for batch in in_parts(batches):
             for doc, packed, size, found in zip(*batch.columns, strict=True):
                 data = np.frombuffer(unpack(packed, size.as_py()), np.uint8)
-                codes, _ = unit.codes(data, np.array([0, len(data)]))
-                elements, rolling, rows = codes if unit.words else data, Rolling(codes), []
-                for p in found.as_py():
+                found, rows = found.as_py(), []
+                crowded = any(p["crowded"] for p in found)
+                codes = unit.codes(data, np.array([0, len(data)]))[0] if unit.words or crowded else None
+                elements, rolling = codes if unit.words else data, Rolling(codes) if crowded else None
+                for p in found:
                     start, n = p["start"], p["n"]
                     if p["crowded"]:
                         at = np.arange(start, start + n)

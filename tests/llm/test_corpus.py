@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -9,9 +10,11 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.llm import repeats
 from pluvio.llm.contamination import contamination
 from pluvio.llm.fingerprints import compare_versions
 from pluvio.llm.language import fit_language_model
@@ -20,7 +23,7 @@ from pluvio.llm.packing import choose_cuts, encode, pack_documents
 from pluvio.llm import personal_data as module
 from pluvio.llm.personal_data import _is_exact, personal_data, propose, redact
 from pluvio.llm.quality import estimate_labellers, fit_quality_model
-from pluvio.llm.repeated_bytes import remove_repeated_bytes
+from pluvio.llm.repeated_bytes import common_prefixes, remove_repeated_bytes, suffix_order
 from pluvio.llm.repeated_words import remove_repeated_words
 from pluvio.llm.web_archive import read_archives, write_archives
 
@@ -89,6 +92,26 @@ def test_repeated_bytes_keep_the_first_occurrence(docs, texts, nothing):
     assert remove_repeated_bytes(nothing).count() == 0
 
 
+def test_transform_finds_which_neighbours_share_a_prefix():
+    rng = random.Random(5)
+    pieces = [rng.choices([2, 3, 257], k=rng.randint(1, 60)) for _ in range(40)]
+    symbols = np.array([x for p in pieces + pieces[:9] + [[7] * 50] for x in [*p, 1]] + [0])
+    order = suffix_order(symbols, 21)
+    starts = [symbols[i : i + 21].tolist() for i in order]
+    assert sorted(order.tolist()) == list(range(len(symbols))) and starts == sorted(starts)
+    fewer = [True] + [a[:20] != b[:20] for a, b in itertools.pairwise(starts)]
+    assert common_prefixes(symbols, order, 20).tolist() == fewer
+
+
+def test_byte_pieces_are_compared_without_hashing_their_texts(monkeypatch):
+    monkeypatch.setattr(repeats, "Rolling", None)
+    text = b"0123456789" * 30
+    found = [{"anchor": 5, "start": 20, "n": 3, "copies": 1, "crowded": False}]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "packed": [pa.Codec("zstd").compress(text, asbytes=True)], "size": [len(text)], "found": [found]})
+    (out,) = repeats._contents(repeats.Unit(words=False, window=100, gram=32))(iter([batch]))
+    assert out.to_pylist() == [{"anchor": 5, "doc_id": 1, "start": 20, "n": 3, "copies": 1, "content": text[20:122]}]
+
+
 def test_near_copies_match_all_pairs(docs, texts, nothing):
     sets = {}
     for i, t in enumerate(texts):
