@@ -4,12 +4,14 @@ Four kinds are found: email, ip, card and phone. Spans in their exact formats
 always count. Looser generators propose more spans ("jo at mail dot org",
 a phone number without its country code); gradient-boosted trees judge those by
 format and context. They learn from exact spans rewritten in loose forms and
-from harmless runs that look alike, and a threshold calibrated on held-out
-examples selects which candidates to add.
+from harmless runs that look alike, and a threshold calibrated on all of these
+examples, each judged by trees that did not learn from it, selects which
+candidates to add.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
 import zlib
@@ -195,33 +197,35 @@ def _selected(found: DataFrame, min_precision: float) -> DataFrame:
     """The loose candidates that the trees accept.
 
     The examples (rows with ``personal``) are all in loose forms, so the trees
-    cannot learn to tell exact formats from others. Documents are split by a
-    hash: the trees learn on four fifths, and the rest sets the lowest
-    threshold at which the share of personal examples reaches the precision.
-    All examples of the corpus take part; equal ones are one row with their
-    number as its weight.
+    cannot learn to tell exact formats from others. All examples of the corpus
+    train the trees and set the threshold, the lowest at which the share of
+    personal ones reaches the precision. For that, documents are halved by a
+    hash, and trees that learned from one half judge the other. Equal examples
+    are one row with their number as its weight.
     """
     examples = found.where("personal is not null").select(
-        "features", F.col("personal").cast("double").alias("label"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held")
+        "features", F.col("personal").cast("double").alias("label"), F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")
     )
-    counted = examples.groupBy("features", "label", "held").agg(F.count("*").cast("double").alias("weight"))
+    counted = examples.groupBy("features", "label", "half").agg(F.count("*").cast("double").alias("weight"))
     # In a fixed order, so that equal corpora give equal trees however they are partitioned.
-    counted = checkpoint(counted.orderBy("features", "label", "held").withColumn("features", array_to_vector("features")))
-    classes = {(r["label"], r["held"]) for r in counted.select("label", "held").distinct().collect()}
+    counted = checkpoint(counted.orderBy("features", "label", "half").withColumn("features", array_to_vector("features")))
+    classes = {(r["label"], r["half"]) for r in counted.select("label", "half").distinct().collect()}
     loose = found.where("not exact and personal is null")
     if len(classes) < 4:
         return loose.limit(0)
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=7, weightCol="weight").fit(counted.where("not held"))
+    # Places to split at are looked for in a sample of the rows, unless these are fewer than the bins squared.
+    trees = GBTClassifier(maxIter=12, maxDepth=3, maxBins=max(32, math.isqrt(counted.count()) + 1), seed=7, weightCol="weight")
     chance = vector_to_array("probability")[1]
-    held = model.transform(counted.where("held")).select(F.floor(chance * 100).alias("p"), "label", "weight")
-    held = held.groupBy("p").agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right"))
+    first, second = (trees.fit(counted.where(F.col("half") != half)).transform(counted.where(F.col("half") == half)) for half in (0, 1))
+    unseen = first.unionByName(second).select(F.floor(chance * 100).alias("p"), "label", "weight")
+    unseen = unseen.groupBy("p").agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right"))
     threshold, n, right = 1.01, 0.0, 0.0
-    for row in held.orderBy(F.desc("p")).collect():  # at most 101 rows
+    for row in unseen.orderBy(F.desc("p")).collect():  # at most 101 rows
         n, right = n + row["n"], right + row["right"]
         if right < min_precision * n:
             break
         threshold = row["p"] / 100
-    judged = model.transform(loose.withColumn("features", array_to_vector("features")))
+    judged = trees.fit(counted).transform(loose.withColumn("features", array_to_vector("features")))
     return judged.where(chance >= threshold).select(*found.columns[:-1], vector_to_array("features").alias("features"))
 
 

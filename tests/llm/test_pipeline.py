@@ -87,4 +87,5 @@ def test_masking_learns_from_every_example(spark, folder, monkeypatch):
     monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
     masked = stages.redact_personal_data(spark, docs, folder)
     assert masked.where("text = 'write to [email] today'").count() == 12_000
-    assert learned[0] > 20_000
+    one, other, both = learned
+    assert both == one + other and min(one, other) > 0.45 * both > 12_000
